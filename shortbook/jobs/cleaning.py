@@ -104,3 +104,116 @@ def clean_initial(spark: SparkSession, folder: str, start=START, end=END, load_t
 def build_holders(spark: SparkSession, folder: str, start=START, end=END, load_time=LOAD_TIME) -> DataFrame:
     """The holders dimension of a first load."""
     return R.build_holders(cleaned_records(spark, folder, start, end), load_time)
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used by the tests to
+# check the jobs above on the test tables. Each states, independently of the
+# Spark plan, what its job returns with the default parameters.
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _fold_sql(expr: str) -> str:
+    """The ASCII folding as a SQL expression, from the same letter tables."""
+    from shortbook.functions.text import EXPANSIONS, FOLD_FROM, FOLD_TO
+
+    for src, dst in EXPANSIONS.items():
+        expr = f"replace({expr}, {_sql_text(src)}, {_sql_text(dst)})"
+    return f"translate({expr}, {_sql_text(FOLD_FROM)}, {_sql_text(FOLD_TO)})"
+
+
+# Valid landed rows, typed (the body of ingest_disclosures).
+TYPED_ROWS_SQL = r"""
+SELECT Positionsinhaber AS Holder, Emittent AS Issuer, ISIN,
+       TRY_CAST(replace(Position, ',', '.') AS DOUBLE) AS Position,
+       TRY_CAST(Datum AS DATE) AS Date, source_file, fetched_at
+FROM disclosures
+WHERE coalesce(Positionsinhaber, '') <> '' AND coalesce(Emittent, '') <> '' AND coalesce(ISIN, '') <> ''
+  AND regexp_full_match(replace(Position, ',', '.'), '([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+  AND regexp_full_match(Datum, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(Datum, '%Y-%m-%d') IS NOT NULL
+"""
+
+INGEST_DISCLOSURES_SQL = TYPED_ROWS_SQL
+
+QUARANTINE_DISCLOSURES_SQL = r"""
+SELECT * FROM (
+  SELECT Positionsinhaber, Emittent, ISIN, Position, Datum, source_file, fetched_at,
+         CASE WHEN coalesce(Positionsinhaber, '') = '' THEN 'missing_holder'
+              WHEN coalesce(Emittent, '') = '' THEN 'missing_issuer'
+              WHEN coalesce(ISIN, '') = '' THEN 'missing_isin'
+              WHEN NOT coalesce(regexp_full_match(replace(Position, ',', '.'), '([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false)
+                THEN 'bad_position'
+              WHEN NOT coalesce(regexp_full_match(Datum, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
+                   OR try_strptime(Datum, '%Y-%m-%d') IS NULL THEN 'bad_date'
+         END AS reason
+  FROM disclosures)
+WHERE reason IS NOT NULL
+"""
+
+SCAN_DISCLOSURES_RANGE_SQL = (
+    "SELECT * FROM (" + TYPED_ROWS_SQL + ") WHERE Date BETWEEN DATE '2020-01-01' AND DATE '2020-06-30'"
+)
+
+PARSE_POSITIONS_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT Position AS raw_text FROM disclosures WHERE Position IS NOT NULL
+), p AS (
+  SELECT raw_text,
+         CASE WHEN regexp_full_match(replace(raw_text, ',', '.'), '([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(replace(raw_text, ',', '.') AS DOUBLE) END AS parsed
+  FROM t)
+SELECT raw_text, parsed,
+       CASE WHEN parsed > 50 THEN parsed / 100 ELSE parsed END AS repaired,
+       CASE WHEN parsed IS NULL THEN NULL ELSE parsed > 50 END AS was_repaired
+FROM p
+"""
+
+FOLD_HOLDER_ASCII_SQL = (
+    "SELECT original, " + _fold_sql("original") + " AS folded FROM "
+    "(SELECT DISTINCT Positionsinhaber AS original FROM disclosures WHERE Positionsinhaber IS NOT NULL)"
+)
+
+# Folded, repaired rows of the full load range and their spellings.
+LOAD_ROWS_SQL = (
+    "typed AS (" + TYPED_ROWS_SQL + "),\n"
+    "load_rows AS (SELECT " + _fold_sql("Holder") + " AS Holder, Issuer, ISIN, "
+    "CASE WHEN Position > 50 THEN Position / 100 ELSE Position END AS Position, Date "
+    "FROM typed WHERE Date BETWEEN DATE '2012-01-01' AND DATE '2026-12-31'),\n"
+    "spellings AS (SELECT Holder AS org_name, count(*) AS count, "
+    "replace(replace(replace(lower(Holder), ',', ''), '.', ''), ' ', '') AS clr_name "
+    "FROM load_rows GROUP BY Holder),\n"
+    "keyed AS (SELECT org_name, count, clr_name, substr(clr_name, 1, 5) AS cut_name FROM spellings)"
+)
+
+COUNT_HOLDER_SPELLINGS_SQL = "WITH " + LOAD_ROWS_SQL + "\nSELECT org_name, count, clr_name, cut_name FROM keyed"
+
+# Canonical name of every spelling, then the merged and deduplicated records.
+RECORDS_SQL = LOAD_ROWS_SQL + r""",
+ranked AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY clr_name) AS clr_size,
+    first_value(org_name) OVER (PARTITION BY clr_name ORDER BY count DESC, org_name
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS clr_winner,
+    count(*) OVER (PARTITION BY cut_name) AS blk_size,
+    min(count) OVER (PARTITION BY cut_name) AS blk_min,
+    first_value(org_name) OVER (PARTITION BY cut_name ORDER BY count DESC, org_name
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS blk_winner
+  FROM keyed),
+cmap AS (
+  SELECT org_name, count,
+    CASE WHEN blk_size >= 2 AND blk_min = 1 THEN blk_winner ELSE clr_winner END AS canonical,
+    CASE WHEN blk_size >= 2 AND blk_min = 1 THEN 'prefix' WHEN clr_size > 1 THEN 'clean_name' ELSE 'none' END AS rule
+  FROM ranked),
+records AS (
+  SELECT DISTINCT m.canonical AS Holder, r.Issuer, r.ISIN, r.Position, r.Date
+  FROM load_rows r JOIN cmap m ON r.Holder = m.org_name)"""
+
+CANONICAL_HOLDER_MAP_SQL = "WITH " + RECORDS_SQL + "\nSELECT org_name, count, canonical, rule FROM cmap"
+
+CLEAN_INITIAL_SQL = "WITH " + RECORDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY Date, Holder, ISIN, Issuer, Position) AS BIGINT) AS ID_record,
+       Holder, Issuer, ISIN, Position, Date, TIMESTAMP '2027-01-01 00:00:00' AS Update_time
+FROM records"""

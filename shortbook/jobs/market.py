@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortbook.config import END, LOAD_TIME, START
-from shortbook.jobs.cleaning import cleaned_records
+from shortbook.jobs.cleaning import TYPED_ROWS_SQL, cleaned_records
 from shortbook.jobs.inputs import Inputs
 from shortbook.operators import issuers as I
 from shortbook.operators import positions as P
@@ -284,3 +284,88 @@ def holder_short_pnl(spark: SparkSession, folder: str, start=START, end=END, loa
         F.sum(F.greatest("_pnl", F.lit(0.0))).alias("gain_points"),
         F.sum(F.least("_pnl", F.lit(0.0))).alias("loss_points"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+# Vendor bars of the venue in the load range, one per ticker and day, NaN as NULL.
+PRICE_BARS_SQL = """
+price_rows AS (
+  SELECT DISTINCT Date,
+    CASE WHEN isnan(High) THEN NULL ELSE High END AS High,
+    CASE WHEN isnan(Low) THEN NULL ELSE Low END AS Low,
+    CASE WHEN isnan(Open) THEN NULL ELSE Open END AS Open,
+    CASE WHEN isnan(Close) THEN NULL ELSE Close END AS Close,
+    CASE WHEN isnan(Volume) THEN NULL ELSE Volume END AS Volume,
+    CASE WHEN isnan(Adj_close) THEN NULL ELSE Adj_close END AS Adj_close,
+    left(Symbol, length(Symbol) - 3) AS Ticker
+  FROM price_bars
+  WHERE Symbol LIKE '%.DE' AND Date BETWEEN DATE '2012-01-01' AND DATE '2026-12-31')"""
+
+READ_PRICE_BARS_SQL = "WITH " + PRICE_BARS_SQL + "\nSELECT * FROM price_rows"
+
+LOAD_MARKET_INDEX_SQL = """
+SELECT DISTINCT Date,
+  CASE WHEN isnan(High) THEN NULL ELSE High END AS High,
+  CASE WHEN isnan(Low) THEN NULL ELSE Low END AS Low,
+  CASE WHEN isnan(Open) THEN NULL ELSE Open END AS Open,
+  CASE WHEN isnan(Close) THEN NULL ELSE Close END AS Close,
+  CASE WHEN isnan(Volume) THEN NULL ELSE Volume END AS Volume,
+  CASE WHEN isnan(Adj_close) THEN NULL ELSE Adj_close END AS Adj_close,
+  'DAX' AS Ticker
+FROM index_bars
+WHERE Symbol = '^GDAXI' AND Date BETWEEN DATE '2012-01-01' AND DATE '2026-12-31'"""
+
+CALENDAR_SQL = """
+calendar AS (
+  SELECT Date, CAST(row_number() OVER (ORDER BY Date) AS INT) AS day_no
+  FROM (SELECT DISTINCT Date FROM index_bars
+        WHERE Symbol = '^GDAXI' AND Date BETWEEN DATE '2012-01-01' AND DATE '2026-12-31'))"""
+
+TRADING_CALENDAR_SQL = "WITH " + CALENDAR_SQL + "\nSELECT * FROM calendar"
+
+# ISINs of the load, their latest lookup and the first XETRA common-stock listing.
+MAPPED_SQL = """
+load_isins AS (
+  SELECT DISTINCT ISIN FROM typed WHERE Date BETWEEN DATE '2012-01-01' AND DATE '2026-12-31'),
+latest AS (SELECT isin, arg_max(data, requested_at) AS data FROM mapping_responses GROUP BY isin),
+hits AS (
+  SELECT isin, list_filter(data, lambda x: x.exch_code = 'GY' AND x.security_type = 'Common Stock')[1] AS hit FROM latest),
+mapped AS (
+  SELECT i.ISIN, h.hit.ticker AS Ticker, h.hit.name AS Name FROM load_isins i LEFT JOIN hits h ON i.ISIN = h.isin),
+failed AS (
+  SELECT DISTINCT Ticker FROM mapped m WHERE Ticker IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM price_bars b WHERE b.Symbol = m.Ticker || '.DE'
+      AND b.Date BETWEEN DATE '2012-01-01' AND DATE '2026-12-31')),
+issuers AS (
+  SELECT CAST(row_number() OVER (ORDER BY ISIN) AS BIGINT) AS ID_issuer, ISIN,
+         CASE WHEN Ticker IN (SELECT Ticker FROM failed) THEN NULL ELSE Ticker END AS Ticker, Name,
+         TIMESTAMP '2027-01-01 00:00:00' AS Update_time
+  FROM mapped)"""
+
+MAP_ISIN_TO_TICKER_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + ")," + MAPPED_SQL + "\nSELECT * FROM mapped"
+
+BUILD_ISSUERS_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + ")," + MAPPED_SQL + "\nSELECT * FROM issuers"
+
+# Every priced ticker on every trading day, then the running Adj_close from its first usable bar.
+STOCKS_SQL = (
+    "typed AS (" + TYPED_ROWS_SQL + ")," + MAPPED_SQL + "," + PRICE_BARS_SQL + "," + CALENDAR_SQL + """,
+grid AS (
+  SELECT t.Ticker, c.Date, c.day_no
+  FROM (SELECT DISTINCT Ticker FROM issuers WHERE Ticker IS NOT NULL) t,
+       LATERAL (SELECT unnest(range(1, (SELECT max(day_no) FROM calendar) + 1)) AS day_no) n
+       JOIN calendar c ON c.day_no = n.day_no),
+laid AS (
+  SELECT g.Ticker, g.Date, g.day_no, b.High, b.Low, b.Open, b.Close, b.Volume,
+         last_value(b.Adj_close IGNORE NULLS) OVER (PARTITION BY g.Ticker ORDER BY g.day_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS Adj_close
+  FROM grid g LEFT JOIN price_rows b ON b.Ticker = g.Ticker AND b.Date = g.Date),
+stocks AS (
+  SELECT Date, High, Low, Open, Close, Volume, Adj_close, Ticker FROM laid WHERE Adj_close IS NOT NULL)"""
+)
+
+STOCKS_PANEL_SQL = "WITH " + STOCKS_SQL + "\nSELECT * FROM stocks"
+
+DAILY_RETURNS_SQL = "WITH " + STOCKS_SQL + """
+SELECT Ticker, Date, Adj_close, Adj_close / lag(Adj_close) OVER (PARTITION BY Ticker ORDER BY Date) - 1 AS ret
+FROM stocks"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortbook.config import END, LOAD_TIME, START
-from shortbook.jobs.cleaning import cleaned_records, clean_initial, spellings, build_holders
+from shortbook.jobs.cleaning import RECORDS_SQL, clean_initial, cleaned_records
 from shortbook.jobs.inputs import Inputs
 from shortbook.operators import holders as H
 from shortbook.operators import positions as P
@@ -110,3 +110,73 @@ def approx_position_quantiles(spark: SparkSession, folder: str, start=START, end
 def approx_heavy_holders(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """The ten holders with the most records."""
     return S.heavy_holders(cleaned_records(spark, folder, start, end))
+
+
+# Reference SQL (DuckDB dialect) for the tests: the panel written the way its
+# rules read, with a daily series per holder and ISIN and plain aggregates.
+
+MEAN_SAME_DAY_SQL = "WITH " + RECORDS_SQL + """
+SELECT Holder, ISIN, Date,
+       sum(CAST(round(Position * 1000000) AS BIGINT)) / (count(*) * 1000000.0) AS Position,
+       count(*) AS n_records
+FROM records GROUP BY Holder, ISIN, Date"""
+
+# Day means with their flags and the next record day of the series.
+FLAGGED_DAYS_SQL = RECORDS_SQL + """,
+day_means AS (
+  SELECT Holder, ISIN, Date,
+         sum(CAST(round(Position * 1000000) AS BIGINT)) / (count(*) * 1000000.0) AS Position
+  FROM records WHERE Date <= DATE '2026-12-31' GROUP BY Holder, ISIN, Date),
+flagged AS (
+  SELECT Holder, ISIN, Date, Position,
+         lag(Position) OVER w AS prev_position,
+         lead(Date) OVER w AS next_date
+  FROM day_means WINDOW w AS (PARTITION BY Holder, ISIN ORDER BY Date))"""
+
+FLAG_POSITION_CHANGES_SQL = "WITH " + FLAGGED_DAYS_SQL + """
+SELECT Holder, ISIN, Date, Position, prev_position,
+       CAST(CASE WHEN prev_position IS NOT NULL AND Position < prev_position THEN 1 ELSE 0 END AS INT) AS Covering,
+       CAST(CASE WHEN prev_position IS NULL OR Position > prev_position THEN 1 ELSE 0 END AS INT) AS Increase
+FROM flagged"""
+
+PANEL_SQL = FLAGGED_DAYS_SQL + """,
+days AS (
+  SELECT f.*, CAST(d.day AS DATE) AS day
+  FROM flagged f, LATERAL (SELECT unnest(generate_series(f.Date,
+       coalesce(f.next_date - 1, DATE '2026-12-31'), INTERVAL 1 DAY)) AS day) d),
+panel AS (
+  SELECT day AS Date, Holder, ISIN, Position,
+         CAST(CASE WHEN day = Date AND prev_position IS NOT NULL AND Position < prev_position THEN 1 ELSE 0 END AS INT) AS Covering,
+         CAST(CASE WHEN day = Date AND (prev_position IS NULL OR Position > prev_position) THEN 1 ELSE 0 END AS INT) AS Increase
+  FROM days)"""
+
+POSITIONS_PANEL_SQL = "WITH " + PANEL_SQL + "\nSELECT * FROM panel"
+
+DAILY_STATISTICS_SQL = "WITH " + PANEL_SQL + """
+SELECT Date, count(DISTINCT Holder) AS num_Holder, count(DISTINCT ISIN) AS num_ISIN,
+       CAST(sum(Covering) AS BIGINT) AS num_Coverring, CAST(sum(Increase) AS BIGINT) AS num_Increase
+FROM panel WHERE Position > 0 GROUP BY Date"""
+
+SHORT_INTEREST_DAILY_SQL = "WITH " + PANEL_SQL + """
+SELECT ISIN, Date, sum(Position) AS total_position, count(*) AS n_holders, max(Position) AS max_position
+FROM panel WHERE Position > 0 GROUP BY ISIN, Date"""
+
+TOP_HOLDERS_BY_STOCK_SQL = "WITH " + PANEL_SQL + """
+SELECT * FROM (
+  SELECT ISIN, CAST(row_number() OVER (PARTITION BY ISIN ORDER BY Position DESC, Holder) AS INT) AS rank, Holder, Position
+  FROM panel WHERE Date = DATE '2026-12-31' AND Position > 0)
+WHERE rank <= 5"""
+
+POSITION_SPELLS_SQL = "WITH " + PANEL_SQL + """,
+open_days AS (
+  SELECT Holder, ISIN, Date, Position,
+         Date - CAST(row_number() OVER (PARTITION BY Holder, ISIN ORDER BY Date) AS INT) AS island
+  FROM panel WHERE Position > 0)
+SELECT Holder, ISIN, min(Date) AS spell_start, max(Date) AS spell_end, count(*) AS days,
+       max(Position) AS max_position, max(Date) = DATE '2026-12-31' AS still_open
+FROM open_days GROUP BY Holder, ISIN, island"""
+
+HOLDER_ACTIVITY_DAILY_SQL = "WITH " + PANEL_SQL + """
+SELECT Holder, Date, count(*) FILTER (WHERE Position > 0) AS n_open,
+       CAST(sum(Covering) AS BIGINT) AS n_covers, CAST(sum(Increase) AS BIGINT) AS n_increases
+FROM panel GROUP BY Holder, Date"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortbook.jobs.cleaning import TYPED_ROWS_SQL
 from shortbook.jobs.inputs import Inputs
 from shortbook.operators import quality as Q
 
@@ -33,3 +34,25 @@ def file_coverage(spark: SparkSession, folder: str, grace_days: int = 7) -> Data
 def issuer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Per ISIN, the issuer names it is published under and the usual one."""
     return Q.issuer_name_variants(Inputs(spark, folder).typed)
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+LATE_DISCLOSURES_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + r"""),
+ranged AS (
+  SELECT *, CAST(try_strptime(regexp_extract(source_file, '^shortposition_([0-9]{8})_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE)
+         AS range_start
+  FROM typed)
+SELECT Holder, ISIN, Date, source_file, range_start, CAST(range_start - Date AS INT) AS days_late
+FROM ranged WHERE range_start - Date > 7"""
+
+REPEATED_DISCLOSURES_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + """)
+SELECT Holder, Issuer, ISIN, Position, Date, count(*) AS n_copies, count(DISTINCT source_file) AS n_files,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM typed GROUP BY Holder, Issuer, ISIN, Position, Date HAVING count(*) > 1"""
+
+ISSUER_NAME_VARIANTS_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + """),
+names AS (SELECT ISIN, Issuer, count(*) AS n FROM typed GROUP BY ISIN, Issuer)
+SELECT ISIN, CAST(sum(n) AS BIGINT) AS n_rows, arg_min(Issuer, (-n, Issuer)) AS issuer_name,
+       list_sort(list(Issuer)) AS variants, count(*) AS n_variants
+FROM names GROUP BY ISIN"""
