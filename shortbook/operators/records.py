@@ -29,9 +29,10 @@ HOLDER_COLUMNS = ["ID_holder", "org_name", "clr_name", "cut_name", "Update_time"
 
 
 def prepare_rows(typed: DataFrame, start, end, fold: bool = True, threshold: float = REPAIR_THRESHOLD) -> DataFrame:
-    """Typed rows of the load range, holder folded and position repaired."""
+    """Typed rows of the load range (no lower bound when ``start`` is None), holder folded and position repaired."""
     holder = fold_ascii(F.col("Holder")) if fold else F.col("Holder")
-    return typed.where(F.col("Date").between(F.lit(start), F.lit(end))).select(
+    in_range = F.col("Date") <= F.lit(end) if start is None else F.col("Date").between(F.lit(start), F.lit(end))
+    return typed.where(in_range).select(
         holder.alias("Holder"),
         "Issuer",
         "ISIN",
