@@ -91,3 +91,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Used where a plan would otherwise scan and clean its input twice (one
+    branch counting, one branch joining); the written table also cuts the
+    lineage, so a lost executor recomputes nothing upstream of it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.config import PREFIX_LENGTH, REPAIR_THRESHOLD
+from shortbook.config import PREFIX_LENGTH, REPAIR_THRESHOLD, materialize
 from shortbook.functions.ids import assign_dense_ids
 from shortbook.functions.parse import repair_position
 from shortbook.functions.text import fold_ascii
@@ -55,10 +55,18 @@ def rename_holders(rows: DataFrame, renames: DataFrame, how: str = "inner") -> D
 
 
 def clean_records(
-    typed: DataFrame, start, end, fold: bool = True, merge: bool = True, prefix_length: int = PREFIX_LENGTH
+    typed: DataFrame, start, end, fold: bool = True, merge: bool = True, prefix_length: int = PREFIX_LENGTH,
+    stage: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Cleaned records without ids, and the spelling counts they were merged with."""
+    """Cleaned records without ids, and the spelling counts they were merged with.
+
+    The distinct rows feed two branches (spelling counts, and the rows to
+    rename); with ``stage`` they are written once to the shared folder so
+    the landed files are scanned and typed only once.
+    """
     rows = distinct_rows(prepare_rows(typed, start, end, fold=fold))
+    if stage and merge:
+        rows = materialize(rows, "distinct-rows")
     spellings = H.count_spellings(rows, weight="_n", prefix_length=prefix_length)
     if not merge:
         return rows.drop("_n"), spellings

@@ -22,49 +22,63 @@ def change_days(panel: DataFrame) -> DataFrame:
     return panel.where((F.col("Covering") == 1) | (F.col("Increase") == 1))
 
 
-def _state_deltas(changes: DataFrame, key: str) -> DataFrame:
-    """Per Date: the change in the number of ``key`` values with an open series."""
+def daily_statistics_from_changes(changes: DataFrame, end) -> DataFrame:
+    """Daily statistics from the change days of every series (see module doc).
+
+    ``changes`` holds Holder, ISIN, Date, Position, Covering, Increase for
+    the first day of each series and every day its Position changed. One
+    pass: each series change becomes a change of the open-series count of
+    its holder and of its ISIN (one exploded row each); per holder and per
+    ISIN a running sum over its change days tells when it is short, and the
+    day-to-day changes of those states are summed per day. Per-key windows
+    hold at most one row per day, and the final running sum and gap fill
+    run over one row per change day.
+    """
     series = Window.partitionBy("Holder", "ISIN").orderBy("Date")
     is_open = (F.col("Position") > 0).cast("int")
-    s = changes.select(
+    s = changes.where(F.col("Date") <= F.lit(end)).select(
         "Holder", "ISIN", "Date",
         (is_open - F.coalesce(F.lag(is_open).over(series), F.lit(0))).alias("_d"),
+        F.when(F.col("Position") > 0, F.col("Covering")).otherwise(0).alias("_c"),
+        F.when(F.col("Position") > 0, F.col("Increase")).otherwise(0).alias("_i"),
     )
-    per_key_day = s.groupBy(key, "Date").agg(F.sum("_d").alias("_d"))
-    by_key = Window.partitionBy(key).orderBy("Date")
+    holder_side = F.struct(F.lit(0).alias("kind"), F.col("Holder").alias("key"))
+    isin_side = F.struct(F.lit(1).alias("kind"), F.col("ISIN").alias("key"))
+    tagged = s.select("Date", "_d", "_c", "_i", F.explode(F.array(holder_side, isin_side)).alias("_k"))
+    is_holder = F.col("_k.kind") == 0
+    per_key_day = tagged.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.key").alias("key"), "Date").agg(
+        F.sum("_d").alias("_d"),
+        F.sum(F.when(is_holder, F.col("_c")).otherwise(0)).alias("_c"),
+        F.sum(F.when(is_holder, F.col("_i")).otherwise(0)).alias("_i"),
+    )
+    by_key = Window.partitionBy("kind", "key").orderBy("Date")
     open_now = (F.sum("_d").over(by_key.rowsBetween(Window.unboundedPreceding, 0)) > 0).cast("int")
-    k = per_key_day.withColumn("_open", open_now)
-    k = k.withColumn("_kd", F.col("_open") - F.coalesce(F.lag("_open").over(by_key), F.lit(0)))
-    return k.groupBy("Date").agg(F.sum("_kd").alias(f"_d_{key}"))
-
-
-def daily_statistics_from_changes(changes: DataFrame, end) -> DataFrame:
-    """Daily statistics from the change days of every series (see module doc).
-
-    ``changes`` holds Holder, ISIN, Date, Position, Covering, Increase for
-    the first day of each series and every day its Position changed.
-    Per-key work is bounded by the number of days; the final running sum
-    runs over one row per calendar day.
-    """
-    changes = changes.where(F.col("Date") <= F.lit(end))
-    holders = _state_deltas(changes, "Holder")
-    isins = _state_deltas(changes, "ISIN")
-    flags = (
-        changes.where(F.col("Position") > 0)
-        .groupBy("Date")
-        .agg(F.sum("Covering").cast("bigint").alias("num_Coverring"), F.sum("Increase").cast("bigint").alias("num_Increase"))
-    )
-    days = changes.agg(F.min("Date").alias("_first")).select(
-        F.explode(F.sequence(F.col("_first"), F.lit(end).cast("date"))).alias("Date")
-    )
-    joined = days.join(holders, "Date", "left").join(isins, "Date", "left").join(flags, "Date", "left")
-    running = Window.orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.select(
-        "Date",
-        F.sum(F.coalesce("_d_Holder", F.lit(0))).over(running).cast("bigint").alias("num_Holder"),
-        F.sum(F.coalesce("_d_ISIN", F.lit(0))).over(running).cast("bigint").alias("num_ISIN"),
-        F.coalesce("num_Coverring", F.lit(0)).cast("bigint").alias("num_Coverring"),
-        F.coalesce("num_Increase", F.lit(0)).cast("bigint").alias("num_Increase"),
+    keyed = per_key_day.withColumn("_open", open_now).withColumn(
+        "_kd", F.col("_open") - F.coalesce(F.lag("_open").over(by_key), F.lit(0))
+    )
+    per_day = keyed.groupBy("Date").agg(
+        F.sum(F.when(F.col("kind") == 0, F.col("_kd")).otherwise(0)).alias("_dh"),
+        F.sum(F.when(F.col("kind") == 1, F.col("_kd")).otherwise(0)).alias("_di"),
+        F.sum("_c").alias("_c"),
+        F.sum("_i").alias("_i"),
+    )
+    days = Window.orderBy("Date")
+    running = per_day.select(
+        "Date", "_c", "_i",
+        F.sum("_dh").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("_h"),
+        F.sum("_di").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("_n"),
+        F.lead("Date").over(days).alias("_next"),
+    )
+    spans = running.select(
+        "*", F.explode(F.sequence(F.col("Date"), F.coalesce(F.date_sub("_next", 1), F.lit(end).cast("date")))).alias("_day")
+    )
+    on_change = F.col("_day") == F.col("Date")
+    out = spans.select(
+        F.col("_day").alias("Date"),
+        F.col("_h").cast("bigint").alias("num_Holder"),
+        F.col("_n").cast("bigint").alias("num_ISIN"),
+        F.when(on_change, F.col("_c")).otherwise(0).cast("bigint").alias("num_Coverring"),
+        F.when(on_change, F.col("_i")).otherwise(0).cast("bigint").alias("num_Increase"),
     )
     return out.where(F.col("num_Holder") > 0)
 
