@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shortbook.config import END, LOAD_TIME, START
+from shortbook.config import END, LOAD_TIME, START, materialize
 from shortbook.jobs.cleaning import TYPED_ROWS_SQL, cleaned_records
 from shortbook.jobs.inputs import Inputs
 from shortbook.operators import issuers as I
+from shortbook.operators import model as MD
 from shortbook.operators import positions as P
 from shortbook.operators import prices as PR
 from shortbook.operators import records as R
@@ -369,3 +372,21 @@ STOCKS_PANEL_SQL = "WITH " + STOCKS_SQL + "\nSELECT * FROM stocks"
 DAILY_RETURNS_SQL = "WITH " + STOCKS_SQL + """
 SELECT Ticker, Date, Adj_close, Adj_close / lag(Adj_close) OVER (PARTITION BY Ticker ORDER BY Date) - 1 AS ret
 FROM stocks"""
+
+
+def cover_likelihood_model(
+    spark: SparkSession, folder: str, start=START, end=END, load_time=LOAD_TIME,
+    cutoff=dt.date(2022, 1, 1), horizon: int = 20,
+) -> DataFrame:
+    """Probability that an open short is covered within 20 trading days, for held-out events.
+
+    A logistic regression is fitted on the open record days before
+    ``cutoff`` and scored on those from ``cutoff`` on; the output holds each
+    held-out event with its observed label and predicted probability.
+    """
+    c = PriceContext(spark, folder, start, end, load_time)
+    flags = P.flag_position_changes(cleaned_records(spark, folder, start, end), end)
+    priced = c.issuers.where(F.col("Ticker").isNotNull()).select("ISIN", "Ticker")
+    samples = MD.cover_samples(flags, priced, c.stocks(), c.calendar, last_trading_day_map(c.calendar, start, end), horizon)
+    # The optimiser passes over the samples many times: stage them once.
+    return MD.fit_and_score(materialize(samples, "cover-samples"), cutoff).drop("rawPrediction")
