@@ -76,16 +76,27 @@ class ConstraintViolation(ValueError):
     """A batch would break a table's key, NOT NULL or flag rules."""
 
 
-def violations(df: DataFrame, table: str) -> dict[str, int]:
-    """Counts of rows breaking each rule of ``table``; computed in two passes over ``df``."""
+def violations(df: DataFrame, table: str) -> tuple[dict[str, int], int]:
+    """Counts of rows breaking each rule of ``table``, and the row count, in one job.
+
+    Rows are grouped by the table's key (a shuffle the key check needs
+    anyway); NOT NULL and 0/1 checks are summed along in the same pass.
+    """
     schema = SCHEMAS[table]
-    checks = [F.count_if(F.col(f.name).isNull()).alias(f"null_{f.name}") for f in schema.fields if not f.nullable]
-    checks += [F.count_if(~F.col(c).isin(0, 1)).alias(f"flag_{c}") for c in FLAGS.get(table, [])]
-    row = df.agg(*checks).first().asDict() if checks else {}
-    key = KEYS.get(table)
-    if key:
-        row["duplicate_key"] = df.groupBy(*key).count().where(F.col("count") > 1).count()
-    return {k: int(v or 0) for k, v in row.items() if v}
+    checks = {f"null_{f.name}": F.col(f.name).isNull() for f in schema.fields if not f.nullable}
+    checks.update({f"flag_{c}": ~F.col(c).isin(0, 1) for c in FLAGS.get(table, [])})
+    key = KEYS.get(table) or [f.name for f in schema.fields]
+    per_key = df.groupBy(*[F.col(k) for k in key]).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(cond).alias(name) for name, cond in checks.items()],
+    )
+    totals = per_key.agg(
+        F.sum("_n").alias("_rows"),
+        F.count_if(F.col("_n") > 1).alias("duplicate_key") if KEYS.get(table) else F.lit(0).alias("duplicate_key"),
+        *[F.sum(name).alias(name) for name in checks],
+    ).first().asDict()
+    rows = int(totals.pop("_rows") or 0)
+    return {k: int(v or 0) for k, v in totals.items() if v}, rows
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -157,8 +168,9 @@ class Store:
     def write_batch(self, table: str, df: DataFrame, load_start: dt.date, validate: bool = True, whole: bool = False) -> DataFrame:
         """As :meth:`write`, returning the checkpointed batch for further use."""
         batch = conform(df, table).checkpoint(eager=True)
+        self.last_count = None
         if validate:
-            bad = violations(batch, table)
+            bad, self.last_count = violations(batch, table)
             if bad:
                 raise ConstraintViolation(f"{table}: {bad}")
         (
@@ -168,17 +180,18 @@ class Store:
             .partitionBy("load_start")
             .parquet(self.path(table))
         )
-        self.last_count = batch.count()
+        if self.last_count is None:
+            self.last_count = batch.count()
         return batch
 
     def replace(self, table: str, df: DataFrame) -> int:
         """Validate and replace a whole derived table."""
         batch = conform(df, table).checkpoint(eager=True)
-        bad = violations(batch, table)
+        bad, rows = violations(batch, table)
         if bad:
             raise ConstraintViolation(f"{table}: {bad}")
         batch.write.mode("overwrite").parquet(self.path(table))
-        return batch.count()
+        return rows
 
     def write_quarantine(self, df: DataFrame, load_start: dt.date, whole: bool = False) -> None:
         self.write("quarantine", df, load_start, validate=False, whole=whole)
