@@ -45,22 +45,30 @@ def initial_load(store: Store, inp: Inputs, start, end, load_time) -> DataFrame:
     store.create()
     store.reset()
     typed = inp.typed
+    counts = {}
     store.write_quarantine(D.quarantine(inp.raw), start, whole=True)
     records_noid, _ = R.clean_records(typed, start, end)
     records = store.write_batch("records", R.with_record_ids(records_noid, load_time), start, whole=True)
-    store.write("holders", R.build_holders(records, load_time), start, whole=True)
+    counts["records"] = store.last_count
+    counts["holders"] = store.write("holders", R.build_holders(records, load_time), start, whole=True)
     isins = records.select("ISIN").distinct()
     issuers = store.write_batch(
         "issuers", I.build_issuers(isins, inp.responses, inp.bars, start, end, load_time), start, whole=True
     )
+    counts["issuers"] = store.last_count
     prices = M.read_price_bars(inp.bars, start, end)
     calendar = M.trading_calendar(inp.index, start, end)
-    store.write("stocks", PR.stocks_panel(prices, I.priced_tickers(issuers), calendar), start, whole=True)
-    store.write("markets", M.load_market_index(inp.index, start, end), start, whole=True)
-    store.write("positions", P.positions_panel(records, end), start, whole=True)
-    rebuild_statistics(store, start, end)
+    counts["stocks"] = store.write("stocks", PR.stocks_panel(prices, I.priced_tickers(issuers), calendar), start, whole=True)
+    counts["markets"] = store.write("markets", M.load_market_index(inp.index, start, end), start, whole=True)
+    counts["positions"] = store.write("positions", P.positions_panel(records, end), start, whole=True)
+    counts["sta_records"] = rebuild_statistics(store, start, end)
     store.commit(start, start, end, load_time)
-    return store.row_counts()
+    store.drop_staging()
+    # A first load replaces every table, so the rows written are the rows held.
+    return store.spark.createDataFrame(
+        [(t, int(counts[t])) for t in ["records", "holders", "issuers", "stocks", "markets", "positions", "sta_records"]],
+        "table_name string, row_count bigint",
+    )
 
 
 def rebuild_statistics(store: Store, through_load_start: dt.date, end: dt.date) -> int:
@@ -218,6 +226,7 @@ def incremental_load(store: Store, inp: Inputs, end, load_time, stop_after: int
     added["sta_records"] = rebuild_statistics(store, ls, up.end)
     step()
     store.commit(ls, up.start, up.end, up.load_time)
+    store.drop_staging()
     return _added(store, added)
 
 

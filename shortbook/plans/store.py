@@ -15,15 +15,16 @@ from committed loads. A load that stopped part-way therefore left nothing
 visible, and running it again recomputes the same rows and overwrites the
 same partitions: no row is duplicated or lost wherever it stopped.
 
-Before each write the batch is checkpointed (lineage cut, so executor loss
-during a long load recomputes nothing upstream) and validated: key
-uniqueness, NOT NULL columns and 0/1 flags. A violation raises before
-anything is written.
+Before each write the batch is staged once as Parquet in the store (which
+cuts the lineage, so executor loss during a long load recomputes nothing
+upstream) and validated from there: key uniqueness, NOT NULL columns and
+0/1 flags. A violation raises before anything is written to the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,7 @@ class Store:
 
     def __post_init__(self):
         shared_dir(self.spark)
+        self._staged: list[str] = []
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -165,9 +167,29 @@ class Store:
         self.write_batch(table, df, load_start, validate, whole)
         return self.last_count
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once to a staging folder of this store and read it back.
+
+        The batch is then validated and written from the staged files, so it
+        is computed once, and its lineage is cut before the final write.
+        """
+        path = f"{self.root.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").parquet(path)
+        self._staged.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_staging(self) -> None:
+        """Remove the staging folders this store object wrote."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._staged:
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(conf).delete(jpath, True)
+        self._staged.clear()
+
     def write_batch(self, table: str, df: DataFrame, load_start: dt.date, validate: bool = True, whole: bool = False) -> DataFrame:
-        """As :meth:`write`, returning the checkpointed batch for further use."""
-        batch = conform(df, table).checkpoint(eager=True)
+        """As :meth:`write`, returning the staged batch for further use."""
+        batch = self.stage(conform(df, table), table)
         self.last_count = None
         if validate:
             bad, self.last_count = violations(batch, table)
@@ -186,7 +208,7 @@ class Store:
 
     def replace(self, table: str, df: DataFrame) -> int:
         """Validate and replace a whole derived table."""
-        batch = conform(df, table).checkpoint(eager=True)
+        batch = self.stage(conform(df, table), table)
         bad, rows = violations(batch, table)
         if bad:
             raise ConstraintViolation(f"{table}: {bad}")
