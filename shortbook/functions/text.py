@@ -52,11 +52,14 @@ FOLD_TO = "".join(ONE_TO_ONE.values())
 
 
 def fold_ascii(col: Column) -> Column:
-    """Transliterate Latin letters with diacritics to ASCII; other text is kept."""
+    """Transliterate Latin letters with diacritics to ASCII; other text is kept.
+
+    Names that are already ASCII (most of them) skip the replacements.
+    """
     out = col
     for src, dst in EXPANSIONS.items():
         out = F.replace(out, F.lit(src), F.lit(dst))
-    return F.translate(out, FOLD_FROM, FOLD_TO)
+    return F.when(col.rlike("^[\\x00-\\x7F]*$"), col).otherwise(F.translate(out, FOLD_FROM, FOLD_TO))
 
 
 def fold_ascii_python(text: str) -> str:
