@@ -64,7 +64,7 @@ def null_failed_tickers(mapped: DataFrame, failed: DataFrame) -> DataFrame:
 
 def number_issuers(issuers: DataFrame, load_time, first_id=1) -> DataFrame:
     """Add ID_issuer in ISIN order and the load's Update_time."""
-    numbered = assign_dense_ids(issuers, "ID_issuer", [F.col("ISIN")], F.substring("ISIN", 1, 4), first_id=first_id)
+    numbered = assign_dense_ids(issuers, "ID_issuer", [F.col("ISIN")], F.substring("ISIN", 1, 8), first_id=first_id)
     return numbered.withColumn("Update_time", F.lit(load_time).cast("timestamp")).select(*ISSUER_COLUMNS)
 
 
