@@ -113,6 +113,7 @@ class Store:
     def __post_init__(self):
         shared_dir(self.spark)
         self._staged: list[str] = []
+        self._last = False
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -126,9 +127,14 @@ class Store:
             return self.spark.createDataFrame([], LOADS_SCHEMA)
 
     def last_load(self) -> dict | None:
-        """The latest committed load (start, end, load_start), or None for an empty store."""
-        row = self.loads().orderBy(F.desc("end")).first()
-        return row.asDict() if row else None
+        """The latest committed load (start, end, load_start), or None for an empty store.
+
+        Read once and remembered until this object commits or resets.
+        """
+        if self._last is False:
+            row = self.loads().orderBy(F.desc("end")).first()
+            self._last = row.asDict() if row else None
+        return self._last
 
     def read(self, table: str) -> DataFrame:
         """Rows of committed loads only, without the partition column."""
@@ -221,10 +227,12 @@ class Store:
     def commit(self, load_start: dt.date, start: dt.date, end: dt.date, load_time: dt.datetime) -> None:
         row = self.spark.createDataFrame([(load_start, start, end, load_time)], LOADS_SCHEMA)
         row.write.mode("append").parquet(self.path("_loads"))
+        self._last = False
 
     def reset(self) -> None:
         """Start over: an empty commit log hides every earlier partition."""
         self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("overwrite").parquet(self.path("_loads"))
+        self._last = False
 
     def create(self) -> None:
         """Create empty tables, so readers see the schemas before the first load."""
