@@ -21,7 +21,7 @@ from shortbook.operators import positions as P
 from shortbook.operators import records as R
 from shortbook.operators import statistics as S
 from shortbook.sources import disclosures as D
-from shortbook.streaming.tables import BatchTable, VersionedTable
+from shortbook.streaming.tables import BatchTable, VersionedTable, path_exists
 
 KEY = ["Holder", "Issuer", "ISIN", "Position", "Date"]
 
@@ -116,32 +116,53 @@ def ingested(spark: SparkSession, out: str) -> DataFrame:
 # Latest position per holder and stock.
 
 
+# Hash buckets of (Holder, ISIN); a batch rewrites only the buckets it touches.
+STATE_BUCKETS = 16
+
+
+def _state_bucket() -> F.Column:
+    return F.pmod(F.hash("Holder", "ISIN"), F.lit(STATE_BUCKETS))
+
+
 def latest_positions_stream(stream: DataFrame, out: str, checkpoint: str, end=END) -> StreamingQuery:
     """Keep, per (folded Holder, ISIN), the distinct rows of its latest Date.
 
-    A batch only changes the keys it touches; rows older than a key's latest
-    Date never change it, and a row delivered again is not counted twice.
+    The state table is partitioned by a hash bucket of the key; a batch
+    reads and rewrites only the buckets its rows fall in. Merging is a set
+    union that keeps each key's latest Date, so rows older than a key's
+    latest Date never change it, a row delivered again is not counted
+    twice, and a replayed batch leaves the same state.
     """
     spark = stream.sparkSession
     end = as_date(end)
-    state = VersionedTable(spark, _path(out, "latest_rows"), RECORD_ROWS)
+    path = _path(out, "latest_rows")
+    full = T.StructType(RECORD_ROWS.fields + [T.StructField("bucket", T.IntegerType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = R.prepare_rows(D.ingest(batch), None, end).distinct()
-        old = state.read(before=batch_id)
-        touched = rows.select("Holder", "ISIN").distinct()
-        kept = old.join(touched, ["Holder", "ISIN"], "left_anti")
-        merged = old.join(touched, ["Holder", "ISIN"], "left_semi").unionByName(rows).distinct()
+        rows = R.prepare_rows(D.ingest(batch), None, end).distinct().withColumn("bucket", _state_bucket())
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        old = spark.read.schema(full).parquet(path).where(F.col("bucket").isin(touched)) if path_exists(spark, path) \
+            else spark.createDataFrame([], full)
+        merged = old.unionByName(rows).distinct()
         latest = merged.withColumn("_last", F.max("Date").over(Window.partitionBy("Holder", "ISIN"))).where(
             F.col("Date") == F.col("_last")
         ).drop("_last")
-        state.write(kept.unionByName(latest), batch_id)
+        (
+            latest.checkpoint(eager=True)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
 
     return _run(stream, handle, checkpoint)
 
 
 def latest_positions(spark: SparkSession, out: str) -> DataFrame:
-    rows = VersionedTable(spark, _path(out, "latest_rows"), RECORD_ROWS).read()
+    path = _path(out, "latest_rows")
+    rows = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], RECORD_ROWS)
     total, n = P.day_mean()
     return rows.groupBy("Holder", "ISIN").agg(
         F.max("Date").alias("last_date"), total.alias("_s"), n.alias("n_rows")
