@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shortbook.config import END, LOAD_TIME, START
 from shortbook.jobs.cleaning import RECORDS_SQL, clean_initial, cleaned_records
