@@ -32,10 +32,20 @@ def day_mean(position: Column | None = None) -> tuple[Column, Column]:
     return total, n
 
 
-def mean_same_day(records: DataFrame) -> DataFrame:
+def by_series(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by series with an explicit partition count.
+
+    The day means, the per-series windows and the explode of the dense
+    panel all reuse this one shuffle, and its fixed count is not shrunk by
+    adaptive coalescing, so the rows the explode multiplies stay spread.
+    """
+    return df.repartition(_partitions(df, partitions), *SERIES)
+
+
+def mean_same_day(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (Holder, ISIN, Date): the day mean Position and n_records."""
     total, n = day_mean()
-    agg = records.groupBy("Holder", "ISIN", "Date").agg(total.alias("_s"), n.alias("n_records"))
+    agg = by_series(records, partitions).groupBy("Holder", "ISIN", "Date").agg(total.alias("_s"), n.alias("n_records"))
     return agg.select(
         "Holder", "ISIN", "Date",
         (F.col("_s") / (F.col("n_records") * F.lit(float(SCALE)))).alias("Position"),
@@ -75,11 +85,13 @@ def flag_position_changes(records: DataFrame, end) -> DataFrame:
     )
 
 
-def expand_events(events: DataFrame, end, partitions: int | None = None) -> DataFrame:
-    """Dense panel rows from the day-mean events (Holder, ISIN, Date, Position) of each series."""
-    n = _partitions(events, partitions)
+def expand_events(events: DataFrame, end) -> DataFrame:
+    """Dense panel rows from the day-mean events (Holder, ISIN, Date, Position) of each series.
+
+    ``events`` should already be partitioned by series (see :func:`by_series`).
+    """
     w = _series_window()
-    ev = events.repartition(n, *SERIES)
+    ev = events
     prev = F.lag("Position").over(w)
     nxt = F.lead("Date").over(w)
     flagged = ev.withColumn("prev_position", prev).withColumn("_next", nxt)
@@ -104,8 +116,8 @@ def expand_events(events: DataFrame, end, partitions: int | None = None) -> Data
 
 def positions_panel(records: DataFrame, end, partitions: int | None = None) -> DataFrame:
     """The dense daily panel of all series from their first record day to ``end``."""
-    events = mean_same_day(records.where(F.col("Date") <= F.lit(end))).drop("n_records")
-    return expand_events(events, end, partitions)
+    events = mean_same_day(records.where(F.col("Date") <= F.lit(end)), partitions).drop("n_records")
+    return expand_events(events, end)
 
 
 def positions_panel_update(
@@ -125,7 +137,7 @@ def positions_panel_update(
     events = mean_same_day(fresh).drop("n_records").unionByName(
         seed.select("Holder", "ISIN", "Date", "Position")
     )
-    panel = expand_events(events, end, partitions).where(F.col("Date") > F.lit(mark))
+    panel = expand_events(by_series(events, partitions), end).where(F.col("Date") > F.lit(mark))
     return panel, late
 
 
