@@ -65,3 +65,51 @@ def test_flatten_mapping_responses(spark, folder_name):
             want.append((row["isin"], None, None, row["error"]))
     got = [(r["isin"], r["match_rank"], r["ticker"], r["error"]) for r in market.flatten_mapping_responses(spark, folder).collect()]
     assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_approximate_statistics_within_tolerance(spark, folder_name):
+    from pyspark.sql import functions as F
+
+    from shortbook.jobs import panels
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    approx = panels.approx_daily_statistics(spark, folder).alias("a")
+    exact = panels.daily_statistics(spark, folder).alias("e")
+    joined = approx.join(exact, "Date", "full")
+
+    def off(col):
+        return F.abs(F.col(f"a.{col}") - F.col(f"e.{col}")) > F.greatest(F.lit(1.0), F.col(f"e.{col}") * 0.02)
+
+    bad = joined.where(
+        F.col("a.num_Holder").isNull() | F.col("e.num_Holder").isNull() | off("num_Holder") | off("num_ISIN")
+        | (F.col("a.num_Coverring") != F.col("e.num_Coverring")) | (F.col("a.num_Increase") != F.col("e.num_Increase"))
+    )
+    assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_approximate_quantiles_and_heavy_holders(spark, folder_name):
+    import math
+
+    from shortbook.jobs import cleaning, panels
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    records = cleaning.cleaned_records(spark, folder).select("Holder", "ISIN", "Position").toPandas()
+    for row in panels.approx_position_quantiles(spark, folder).collect():
+        values = sorted(records.loc[records.ISIN == row["ISIN"], "Position"])
+        n = len(values)
+        assert row["n"] == n
+        slack = max(1, math.floor(0.01 * n))
+        for q, got in ((0.5, row["p50"]), (0.9, row["p90"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= slack
+    counts = records.groupby("Holder").size()
+    top = panels.approx_heavy_holders(spark, folder).collect()
+    assert len(top) == min(10, len(counts))
+    for row in top:
+        assert abs(row["est_count"] - counts[row["Holder"]]) <= 0.005 * len(records)
+    tenth = sorted(counts.values, reverse=True)[min(9, len(counts) - 1)]
+    must = {h for h, c in counts.items() if c > tenth + 0.01 * len(records)}
+    assert must <= {row["Holder"] for row in top}
