@@ -217,3 +217,25 @@ CLEAN_INITIAL_SQL = "WITH " + RECORDS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY Date, Holder, ISIN, Issuer, Position) AS BIGINT) AS ID_record,
        Holder, Issuer, ISIN, Position, Date, TIMESTAMP '2027-01-01 00:00:00' AS Update_time
 FROM records"""
+
+CANONICALIZE_BY_CLEAN_NAME_SQL = "WITH " + RECORDS_SQL + """
+SELECT org_name, clr_name, clr_winner AS new_name FROM ranked WHERE clr_size > 1"""
+
+CANONICALIZE_BY_PREFIX_SQL = "WITH " + RECORDS_SQL + """
+SELECT org_name, cut_name, blk_winner AS new_name FROM ranked WHERE blk_size >= 2 AND blk_min = 1"""
+
+AUDIT_HOLDER_RENAMES_SQL = "WITH " + RECORDS_SQL + """
+SELECT 'clean_name' AS rule, org_name AS old, clr_winner AS new FROM ranked WHERE clr_size > 1 AND clr_winner <> org_name
+UNION ALL
+SELECT 'prefix', org_name, blk_winner FROM ranked WHERE blk_size >= 2 AND blk_min = 1 AND blk_winner <> org_name"""
+
+AUDIT_POSITION_REPAIRS_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + """)
+SELECT ISIN, Date, Position AS old, Position / 100.0 AS new FROM typed
+WHERE Date BETWEEN DATE '2012-01-01' AND DATE '2026-12-31' AND Position > 50"""
+
+BUILD_HOLDERS_SQL = "WITH " + RECORDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY Holder) AS BIGINT) AS ID_holder, Holder AS org_name,
+       replace(replace(replace(lower(Holder), ',', ''), '.', ''), ' ', '') AS clr_name,
+       substr(replace(replace(replace(lower(Holder), ',', ''), '.', ''), ' ', ''), 1, 5) AS cut_name,
+       TIMESTAMP '2027-01-01 00:00:00' AS Update_time
+FROM (SELECT DISTINCT Holder FROM records)"""

@@ -390,3 +390,28 @@ def cover_likelihood_model(
     samples = MD.cover_samples(flags, priced, c.stocks(), c.calendar, last_trading_day_map(c.calendar, start, end), horizon)
     # The optimiser passes over the samples many times: stage them once.
     return MD.fit_and_score(materialize(samples, "cover-samples"), cutoff).drop("rawPrediction")
+
+FIND_FAILED_TICKERS_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + ")," + MAPPED_SQL + "\nSELECT Ticker FROM failed"
+
+COUNT_UNMAPPED_ISINS_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + ")," + MAPPED_SQL + """
+SELECT count(*) AS n_isins, count(*) FILTER (WHERE Ticker IS NULL) AS n_unmapped FROM mapped"""
+
+SHARED_TICKERS_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + ")," + MAPPED_SQL + """
+SELECT Ticker, list_sort(list(DISTINCT ISIN)) AS isins, count(DISTINCT ISIN) AS n_isins
+FROM mapped WHERE Ticker IS NOT NULL GROUP BY Ticker HAVING count(DISTINCT ISIN) >= 2"""
+
+OFF_CALENDAR_BARS_SQL = "WITH " + STOCKS_SQL + """
+SELECT b.Ticker, b.Date, CAST(isodow(b.Date) AS INT) AS weekday, b.Adj_close
+FROM price_rows b
+WHERE b.Ticker IN (SELECT Ticker FROM issuers WHERE Ticker IS NOT NULL)
+  AND b.Date NOT IN (SELECT Date FROM calendar)"""
+
+ROLLING_VOLATILITY_SQL = "WITH " + STOCKS_SQL + """,
+r AS (SELECT Ticker, Date, Adj_close / lag(Adj_close) OVER (PARTITION BY Ticker ORDER BY Date) - 1 AS ret FROM stocks)
+SELECT Ticker, Date,
+       CASE WHEN count(ret) OVER w = 20 THEN stddev_samp(ret) OVER w END AS vol_20
+FROM r WINDOW w AS (PARTITION BY Ticker ORDER BY Date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+ALIGN_TRADING_CALENDAR_SQL = "WITH " + STOCKS_SQL + """
+SELECT g.Ticker, g.Date, b.Ticker IS NOT NULL AS has_bar, b.Adj_close
+FROM grid g LEFT JOIN price_rows b ON b.Ticker = g.Ticker AND b.Date = g.Date"""

@@ -179,3 +179,41 @@ HOLDER_ACTIVITY_DAILY_SQL = "WITH " + PANEL_SQL + """
 SELECT Holder, Date, count(*) FILTER (WHERE Position > 0) AS n_open,
        CAST(sum(Covering) AS BIGINT) AS n_covers, CAST(sum(Increase) AS BIGINT) AS n_increases
 FROM panel GROUP BY Holder, Date"""
+
+HOLDER_CONCENTRATION_SQL = "WITH " + PANEL_SQL + """
+SELECT ISIN, Date, count(*) AS n_holders,
+       sum(Position * Position) / (sum(Position) * sum(Position)) AS hhi,
+       max(Position) / sum(Position) AS top_share
+FROM panel WHERE Position > 0 GROUP BY ISIN, Date"""
+
+SHORT_INTEREST_ROLLUP_SQL = "WITH " + PANEL_SQL + """
+SELECT CAST(CASE grouping(country, year) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT) AS level,
+       country, CAST(year AS INT) AS year, count(*) AS position_days,
+       count(DISTINCT Holder) AS n_holders, count(DISTINCT ISIN) AS n_isins
+FROM (SELECT substr(ISIN, 1, 2) AS country, year(Date) AS year, Holder, ISIN FROM panel WHERE Position > 0)
+GROUP BY ROLLUP (country, year)"""
+
+MONTHLY_STATISTICS_SQL = "WITH " + PANEL_SQL + """,
+daily AS (
+  SELECT Date, count(DISTINCT Holder) AS num_Holder, count(DISTINCT ISIN) AS num_ISIN,
+         sum(Covering) AS num_Coverring, sum(Increase) AS num_Increase
+  FROM panel WHERE Position > 0 GROUP BY Date)
+SELECT CAST(date_trunc('month', Date) AS DATE) AS month, count(*) AS days, avg(num_Holder) AS avg_holders,
+       max(num_Holder) AS max_holders, avg(num_ISIN) AS avg_isins,
+       CAST(sum(num_Coverring) AS BIGINT) AS covers, CAST(sum(num_Increase) AS BIGINT) AS increases
+FROM daily GROUP BY 1"""
+
+NEW_SHORT_SERIES_MONTHLY_SQL = "WITH " + RECORDS_SQL + """,
+s AS (SELECT CAST(date_trunc('month', min(Date)) AS DATE) AS month FROM records GROUP BY Holder, ISIN),
+h AS (SELECT CAST(date_trunc('month', min(Date)) AS DATE) AS month FROM records GROUP BY Holder),
+i AS (SELECT CAST(date_trunc('month', min(Date)) AS DATE) AS month FROM records GROUP BY ISIN)
+SELECT s.month, s.new_series, coalesce(h.n, 0) AS new_holders, coalesce(i.n, 0) AS new_isins
+FROM (SELECT month, count(*) AS new_series FROM s GROUP BY month) s
+LEFT JOIN (SELECT month, count(*) AS n FROM h GROUP BY month) h ON h.month = s.month
+LEFT JOIN (SELECT month, count(*) AS n FROM i GROUP BY month) i ON i.month = s.month"""
+
+IMPLAUSIBLE_POSITIONS_SQL = "WITH " + RECORDS_SQL + """,
+numbered AS (
+  SELECT CAST(row_number() OVER (ORDER BY Date, Holder, ISIN, Issuer, Position) AS BIGINT) AS ID_record, *
+  FROM records)
+SELECT ID_record, Holder, ISIN, Date, Position FROM numbered WHERE Position > 10"""

@@ -56,3 +56,24 @@ names AS (SELECT ISIN, Issuer, count(*) AS n FROM typed GROUP BY ISIN, Issuer)
 SELECT ISIN, CAST(sum(n) AS BIGINT) AS n_rows, arg_min(Issuer, (-n, Issuer)) AS issuer_name,
        list_sort(list(Issuer)) AS variants, count(*) AS n_variants
 FROM names GROUP BY ISIN"""
+
+FILE_COVERAGE_SQL = "WITH typed AS (" + TYPED_ROWS_SQL + r"""),
+files AS (
+  SELECT source_file,
+         CAST(strptime(regexp_extract(source_file, '^shortposition_([0-9]{8})_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE) AS range_start,
+         CAST(strptime(regexp_extract(source_file, '^shortposition_([0-9]{8})_([0-9]{8})\.csv$', 2), '%Y%m%d') AS DATE) AS range_end,
+         min(fetched_at) AS fetched_at, count(*) AS n_rows
+  FROM disclosures WHERE regexp_full_match(source_file, 'shortposition_[0-9]{8}_[0-9]{8}\.csv')
+  GROUP BY source_file),
+valid AS (SELECT source_file, count(*) AS n FROM typed GROUP BY source_file),
+late AS (
+  SELECT t.source_file, count(*) AS n FROM typed t JOIN files f USING (source_file)
+  WHERE f.range_start - t.Date > 7 GROUP BY t.source_file),
+ordered AS (
+  SELECT f.*, lag(range_end) OVER (ORDER BY range_start, source_file) AS prev_end FROM files f)
+SELECT o.source_file, o.range_start, o.range_end, o.fetched_at, o.n_rows,
+       coalesce(v.n, 0) AS n_valid, coalesce(l.n, 0) AS n_late,
+       coalesce(o.range_start <= o.prev_end, false) AS overlaps_previous,
+       CAST(CASE WHEN o.prev_end IS NULL OR o.range_start - o.prev_end - 1 < 0 THEN 0
+                 ELSE o.range_start - o.prev_end - 1 END AS INT) AS gap_days
+FROM ordered o LEFT JOIN valid v USING (source_file) LEFT JOIN late l USING (source_file)"""

@@ -22,7 +22,7 @@ def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        return None if math.isnan(value) else value
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
@@ -38,9 +38,21 @@ def _norm(value):
     return value
 
 
+def _sort_key(value):
+    if isinstance(value, float):
+        return (value is None, f"{value:.6g}")
+    return (value is None, str(value))
+
+
 def rows(records: list, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_sort_key(x) for x in t))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -60,4 +72,5 @@ def assert_same(df, con, sql: str) -> None:
     want = duck_rows(con, sql, cols)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference:\n spark     {a}\n reference {b}"
+        same = len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+        assert same, f"first difference:\n spark     {a}\n reference {b}"

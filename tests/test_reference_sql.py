@@ -32,6 +32,23 @@ CASES = [
     ("late_disclosures", quality.late_disclosures, quality.LATE_DISCLOSURES_SQL),
     ("repeated_disclosures", quality.repeated_disclosures, quality.REPEATED_DISCLOSURES_SQL),
     ("issuer_name_variants", quality.issuer_name_variants, quality.ISSUER_NAME_VARIANTS_SQL),
+    ("canonicalize_by_clean_name", cleaning.canonicalize_by_clean_name, cleaning.CANONICALIZE_BY_CLEAN_NAME_SQL),
+    ("canonicalize_by_prefix", cleaning.canonicalize_by_prefix, cleaning.CANONICALIZE_BY_PREFIX_SQL),
+    ("audit_holder_renames", cleaning.audit_holder_renames, cleaning.AUDIT_HOLDER_RENAMES_SQL),
+    ("audit_position_repairs", cleaning.audit_position_repairs, cleaning.AUDIT_POSITION_REPAIRS_SQL),
+    ("build_holders", cleaning.build_holders, cleaning.BUILD_HOLDERS_SQL),
+    ("holder_concentration", panels.holder_concentration, panels.HOLDER_CONCENTRATION_SQL),
+    ("short_interest_rollup", panels.short_interest_rollup, panels.SHORT_INTEREST_ROLLUP_SQL),
+    ("monthly_statistics", panels.monthly_statistics, panels.MONTHLY_STATISTICS_SQL),
+    ("new_short_series_monthly", panels.new_short_series_monthly, panels.NEW_SHORT_SERIES_MONTHLY_SQL),
+    ("implausible_positions", panels.implausible_positions, panels.IMPLAUSIBLE_POSITIONS_SQL),
+    ("find_failed_tickers", market.find_failed_tickers, market.FIND_FAILED_TICKERS_SQL),
+    ("count_unmapped_isins", market.count_unmapped_isins, market.COUNT_UNMAPPED_ISINS_SQL),
+    ("shared_tickers", market.shared_tickers, market.SHARED_TICKERS_SQL),
+    ("off_calendar_bars", market.off_calendar_bars, market.OFF_CALENDAR_BARS_SQL),
+    ("rolling_volatility", market.rolling_volatility, market.ROLLING_VOLATILITY_SQL),
+    ("align_trading_calendar", market.align_trading_calendar, market.ALIGN_TRADING_CALENDAR_SQL),
+    ("file_coverage", quality.file_coverage, quality.FILE_COVERAGE_SQL),
 ]
 
 
