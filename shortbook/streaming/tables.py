@@ -64,10 +64,17 @@ class BatchTable:
 
 @dataclass
 class VersionedTable:
+    """Whole versions of a small table. Versions this object wrote are pruned
+    once two newer ones are committed, so a replayed batch still finds the
+    version before it."""
+
     spark: SparkSession
     path: str
     schema: T.StructType
 
+    def __post_init__(self):
+        self._written: list[int] = []
+
     @property
     def _log(self) -> str:
         return self.path.rstrip("/") + "/_commits"
@@ -104,3 +111,14 @@ class VersionedTable:
             .parquet(self._data)
         )
         self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._log)
+        self._written.append(version)
+        self._prune()
+
+    def _prune(self) -> None:
+        keep = sorted(set(self._written))[-2:]
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for old in [v for v in self._written if v not in keep]:
+            jpath = jvm.org.apache.hadoop.fs.Path(f"{self._data}/version={old}")
+            jpath.getFileSystem(conf).delete(jpath, True)
+        self._written = keep
