@@ -99,6 +99,10 @@ class PriceContext:
     def stocks(self) -> DataFrame:
         return PR.stocks_panel(self.prices, self.tickers, self.calendar)
 
+    def priced(self) -> DataFrame:
+        """ISIN and Ticker of the issuers that have a priced ticker."""
+        return self.issuers.where(F.col("Ticker").isNotNull()).select("ISIN", "Ticker")
+
     def markets(self) -> DataFrame:
         return M.load_market_index(self.inp.index, self.start, self.end)
 
@@ -160,8 +164,16 @@ def validate_constraints(spark: SparkSession, folder: str, start=START, end=END)
 # Short interest next to prices.
 
 
-def _short_interest(spark, folder, start, end) -> DataFrame:
-    return S.short_interest_daily(P.positions_panel(cleaned_records(spark, folder, start, end), end))
+def _short_interest(spark, folder, start, end, priced: DataFrame | None = None) -> DataFrame:
+    """Short interest per stock and day; with ``priced``, only for those ISINs.
+
+    Restricting the records to priced ISINs before the panel is built keeps
+    the dense rows of stocks without prices from ever being generated.
+    """
+    records = cleaned_records(spark, folder, start, end)
+    if priced is not None:
+        records = records.join(priced.select("ISIN").distinct(), "ISIN", "left_semi")
+    return S.short_interest_daily(P.positions_panel(records, end))
 
 
 def with_prices(short_interest: DataFrame, issuers_df: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -176,7 +188,7 @@ def with_prices(short_interest: DataFrame, issuers_df: DataFrame, stocks: DataFr
 def short_interest_with_prices(spark: SparkSession, folder: str, start=START, end=END, load_time=LOAD_TIME) -> DataFrame:
     """Each stock's daily short interest next to its price on trading days."""
     c = PriceContext(spark, folder, start, end, load_time)
-    return with_prices(_short_interest(spark, folder, start, end), c.issuers, c.stocks())
+    return with_prices(_short_interest(spark, folder, start, end, c.priced()), c.issuers, c.stocks())
 
 
 def _numbered_stocks(stocks: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -194,7 +206,7 @@ def short_squeeze_screen(
     rise = stocks.join(past, ["Ticker", "day_no"], "left").select(
         "Ticker", "Date", (F.col("Adj_close") / F.col("_past") - 1).alias("rise_20")
     )
-    sip = with_prices(_short_interest(spark, folder, start, end).where(F.col("total_position") >= min_total), c.issuers, c.stocks())
+    sip = with_prices(_short_interest(spark, folder, start, end, c.priced()).where(F.col("total_position") >= min_total), c.issuers, c.stocks())
     return sip.join(rise, ["Ticker", "Date"]).where(F.col("rise_20") >= min_rise).select(
         "ISIN", "Ticker", "Date", "total_position", "n_holders", "rise_20"
     )
@@ -238,7 +250,7 @@ def short_change_return_correlation(
     c = PriceContext(spark, folder, start, end, load_time)
     returns = PR.daily_returns(c.stocks())
     priced = c.issuers.where(F.col("Ticker").isNotNull()).select("ISIN", "Ticker")
-    si = _short_interest(spark, folder, start, end).select("ISIN", "Date", "total_position")
+    si = _short_interest(spark, folder, start, end, priced).select("ISIN", "Date", "total_position")
     rows = returns.join(priced, "Ticker").join(si, ["ISIN", "Date"], "left").withColumn(
         "_total", F.coalesce("total_position", F.lit(0.0))
     )
@@ -274,7 +286,8 @@ def holder_short_pnl(spark: SparkSession, folder: str, start=START, end=END, loa
     c = PriceContext(spark, folder, start, end, load_time)
     returns = PR.daily_returns(c.stocks()).where(F.col("ret").isNotNull())
     priced = c.issuers.where(F.col("Ticker").isNotNull()).select("ISIN", "Ticker")
-    panel = P.positions_panel(cleaned_records(spark, folder, start, end), end)
+    records = cleaned_records(spark, folder, start, end).join(priced.select("ISIN").distinct(), "ISIN", "left_semi")
+    panel = P.positions_panel(records, end)
     held = panel.join(priced, "ISIN").join(returns.select("Ticker", "Date", "ret"), ["Ticker", "Date"])
     w = Window.partitionBy("Holder", "ISIN").orderBy("Date")
     daily = held.withColumn("_held", F.lag("Position").over(w)).where(F.col("_held") > 0).withColumn(
