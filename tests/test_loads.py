@@ -100,3 +100,19 @@ def test_bad_rows_are_refused_before_writing(spark):
     with pytest.raises(ConstraintViolation):
         store.write("positions", bad, dt.date(2020, 1, 1))
     assert store.read_through("positions", dt.date(2030, 1, 1)).count() == 0
+
+
+def test_chained_monthly_updates_equal_one_build(spark, smoke_dir):
+    inp = Inputs(spark, smoke_dir)
+    store = fresh(spark)
+    LD.initial_load(store, inp, dt.date(2012, 1, 1), dt.date(2026, 9, 30), T0)
+    for end in (dt.date(2026, 10, 31), dt.date(2026, 11, 30), dt.date(2026, 12, 31)):
+        LD.incremental_load(store, inp, end, dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+    positions = store.read("positions")
+    rebuilt = P.positions_panel(store.read("records"), END)
+    assert positions.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(positions).count() == 0
+    assert positions.groupBy("Holder", "ISIN", "Date").count().where("count > 1").count() == 0
+    spans = positions.groupBy("Holder", "ISIN").agg(
+        F.min("Date").alias("a"), F.max("Date").alias("b"), F.count(F.lit(1)).alias("n")
+    )
+    assert spans.where((F.datediff("b", "a") + 1 != F.col("n")) | (F.col("b") != F.lit(END))).count() == 0
