@@ -6,8 +6,8 @@ load of the disclosure history up to the end of 2026.
 
 from __future__ import annotations
 
+import atexit
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,7 +70,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables.
+    """The shared folder the cluster names for checkpoints and work tables, with its file system.
 
     It is read from ``spark.checkpoint.dir``; the session must name one.
     """
@@ -79,20 +79,40 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
-    return path
+    store, where = _file_system(spark, path)
+    full = store.makeQualified(where).toString().rstrip("/")
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+_work_dirs: list[tuple[SparkSession, str]] = []
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of one job."""
-    base = shared_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    """The name of a fresh folder under the shared folder, for one run of one job.
+
+    It is removed, if something was written there, when the program ends or by
+    :func:`remove_work_dirs`.
+    """
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.append((spark, path))
     return path
 
 
+@atexit.register
+def remove_work_dirs() -> None:
+    """Remove the work folders of this program; results that still read them must be written before."""
+    while _work_dirs:
+        spark, path = _work_dirs.pop()
+        if spark.sparkContext._jsc is not None:
+            store, where = _file_system(spark, path)
+            store.delete(where, True)
+
+
 def materialize(df, label: str):
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -100,7 +120,6 @@ def materialize(df, label: str):
     branch counting, one branch joining); the written table also cuts the
     lineage, so a lost executor recomputes nothing upstream of it.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
+    path = new_work_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
