@@ -1,8 +1,9 @@
 """Vectorised hashing of words and word shingles over Arrow text columns.
 
 Texts are read as UTF-8 bytes straight from the Arrow buffers, so one numpy
-pass serves every text of a slice. A word is a run of bytes other than space,
-tab, line feed, vertical tab, form feed and carriage return; A-Z count as a-z.
+pass serves every text of a slice. A-Z count as a-z. A word is a run of bytes
+other than space, tab, line feed, vertical tab, form feed and carriage return,
+or, in plain words, of ASCII letters and digits and all characters beyond ASCII.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _LOWER[65:91] += 32
 _LOWER += 1
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_IS_MARK = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -65,23 +67,31 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and per text the index of its first word (one more at the end)."""
+    starts, ends, firsts = word_bounds(data, offsets, plain)
+    if not len(starts):
+        return np.zeros(0, np.uint64), firsts
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_LOWER[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts]), firsts
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of every word, the byte after it, and per text the index of its first word."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = np.empty(len(data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not((_IS_MARK if plain else _IS_SPACE)[data], out=inside[1:-1])
     starts_here = inside[1:-1] & ~inside[:-2]
     ends_here = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
     starts_here[edges] = inside[1:-1][edges]
     ends_here[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
