@@ -16,8 +16,8 @@ from pyspark.sql import SparkSession
 START = dt.date(2012, 1, 1)
 END = dt.date(2026, 12, 31)
 # Load timestamps (UTC) stamped on rows of an initial load and of an update.
-LOAD_TIME = dt.datetime(2027, 1, 1, 0, 0, 0)
-UPDATE_LOAD_TIME = dt.datetime(2027, 1, 2, 0, 0, 0)
+LOAD_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.UTC)
+UPDATE_LOAD_TIME = dt.datetime(2027, 1, 2, tzinfo=dt.UTC)
 # End of the initial load when a job works on a stored load plus one update.
 INITIAL_END = dt.date(2025, 12, 31)
 
@@ -43,16 +43,19 @@ def as_date(value) -> dt.date:
 
 
 def as_timestamp(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(str(value).replace(" UTC", "")).replace(tzinfo=None)
+    """A moment in UTC, whatever the time zone of the machine; one without a time zone is in UTC."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.fromisoformat(str(value).replace(" UTC", ""))
+    return value.replace(tzinfo=dt.UTC) if value.tzinfo is None else value.astimezone(dt.UTC)
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shortbook") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI SQL, adaptive execution."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shortbook", shared: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, ANSI SQL, adaptive execution.
+
+    ``shared`` names the folder for checkpoints and work tables, which driver
+    and executors must share; a cluster's own ``spark.checkpoint.dir`` goes first.
+    """
+    session = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -67,6 +70,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.driver.memory", "16g")
         .getOrCreate()
     )
+    if shared and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(shared)
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:

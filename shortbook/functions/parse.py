@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from shortbook.config import REPAIR_THRESHOLD
 
+# All patterns end in \z, the very end of the text; $ would let a final line break pass.
 # An unsigned decimal once commas are read as dots: digits, at most one dot, one digit at least.
-UNSIGNED_DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+UNSIGNED_DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A day written year-month-day with four, two and two digits.
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Two country letters, nine alphanumerics and a check digit.
-ISIN_FORMAT = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]$"
+ISIN_FORMAT = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
 
 
 def position_text(col: Column) -> Column:

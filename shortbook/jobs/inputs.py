@@ -19,13 +19,14 @@ from shortbook.sources import market as M
 class Inputs:
     spark: SparkSession
     folder: str
+    landed: DataFrame | None = None  # raw disclosure rows to use instead of the table
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     @property
     def raw(self) -> DataFrame:
-        return D.read_disclosures(self.spark, self.path("disclosures"))
+        return self.landed if self.landed is not None else D.read_disclosures(self.spark, self.path("disclosures"))
 
     @property
     def typed(self) -> DataFrame:

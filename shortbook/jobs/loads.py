@@ -13,13 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortbook.config import END, INITIAL_END, LOAD_TIME, START, UPDATE_LOAD_TIME, as_date, new_work_dir
+from shortbook.config import END, INITIAL_END, LOAD_TIME, START, UPDATE_LOAD_TIME, as_date, as_timestamp, materialize, new_work_dir
 from shortbook.jobs.cleaning import cleaned_records
 from shortbook.jobs.inputs import Inputs
 from shortbook.operators import positions as P
 from shortbook.operators import records as R
 from shortbook.plans import loads as LD
 from shortbook.plans.store import Store
+from shortbook.sources import disclosures as DS
+from shortbook.sources.csv_files import read_csv_table
+from shortbook.streaming import disclosures as SD
 
 _STORES: dict[tuple, Store] = {}
 
@@ -161,6 +164,33 @@ def positions_as_of(
 ) -> DataFrame:
     """The positions panel as it could be built from the files downloaded before ``as_of``."""
     inp = Inputs(spark, folder)
-    typed = inp.typed.where(F.col("fetched_at") < F.lit(as_of).cast("timestamp"))
+    typed = inp.typed.where(F.col("fetched_at") < F.lit(as_timestamp(as_of)))
     records, _ = R.clean_records(typed, start, as_date(end))
     return P.positions_panel(records, as_date(end))
+
+
+def load_csv_history(
+    spark: SparkSession, folder: str, start=START, first_end=INITIAL_END, end=END,
+    first_load=dt.datetime(2026, 1, 3), update_load=dt.datetime(2027, 3, 1),
+) -> DataFrame:
+    """Build a store from downloaded CSV files in two loads and return its records.
+
+    Files fetched before ``first_load`` make the first load, later ones the
+    update. Lines that neither can use are kept in the quarantine with a reason.
+    """
+    raw = materialize(read_csv_table(spark, f"{folder}/csv_files.parquet"), "csv-lines")
+    first_load, update_load = as_timestamp(first_load), as_timestamp(update_load)
+    early, later = raw.where(F.col("fetched_at") < F.lit(first_load)), raw.where(F.col("fetched_at") >= F.lit(first_load))
+    store = fresh_store(spark, "csv-history")
+    LD.initial_load(store, Inputs(spark, folder, early), start, first_end, first_load, DS.outside_range(early, as_date(start), as_date(first_end)))
+    unused = DS.quarantine(later).unionByName(DS.outside_range(later, as_date(first_end) + dt.timedelta(days=1), as_date(end)))
+    LD.incremental_load(store, Inputs(spark, folder, later), end, update_load, set_aside=unused)
+    return store.read("records")
+
+
+def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest downloaded CSV files as a stream and return every valid line, typed."""
+    table, work = f"{folder}/csv_files.parquet", new_work_dir(spark, "stream-csv")
+    files = spark.readStream.schema(spark.read.parquet(table).schema).parquet(f"{table}*")
+    SD.csv_file_stream(files, work, f"{work}/checkpoint")
+    return SD.ingested_lines(spark, work)

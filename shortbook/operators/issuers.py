@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.config import EXCHANGE_CODE, SECURITY_TYPE, SYMBOL_SUFFIX
+from shortbook.config import EXCHANGE_CODE, SECURITY_TYPE, SYMBOL_SUFFIX, as_timestamp
 from shortbook.functions.ids import assign_dense_ids
 from shortbook.sources.mapping import latest_lookups
 
@@ -65,7 +65,7 @@ def null_failed_tickers(mapped: DataFrame, failed: DataFrame) -> DataFrame:
 def number_issuers(issuers: DataFrame, load_time, first_id=1) -> DataFrame:
     """Add ID_issuer in ISIN order and the load's Update_time."""
     numbered = assign_dense_ids(issuers, "ID_issuer", [F.col("ISIN")], F.substring("ISIN", 1, 8), first_id=first_id)
-    return numbered.withColumn("Update_time", F.lit(load_time).cast("timestamp")).select(*ISSUER_COLUMNS)
+    return numbered.withColumn("Update_time", F.lit(as_timestamp(load_time)).cast("timestamp")).select(*ISSUER_COLUMNS)
 
 
 def build_issuers(isins: DataFrame, responses: DataFrame, bars: DataFrame, start, end, load_time, first_id=1) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.config import PREFIX_LENGTH, REPAIR_THRESHOLD, materialize
+from shortbook.config import PREFIX_LENGTH, REPAIR_THRESHOLD, as_timestamp, materialize
 from shortbook.functions.ids import assign_dense_ids
 from shortbook.functions.parse import repair_position
 from shortbook.functions.text import fold_ascii
@@ -81,7 +81,7 @@ def with_record_ids(records: DataFrame, load_time, first_id=1) -> DataFrame:
     numbered = assign_dense_ids(
         records, "ID_record", [F.col(c) for c in RECORD_ORDER], F.col("Date"), first_id=first_id
     )
-    return numbered.withColumn("Update_time", F.lit(load_time).cast("timestamp")).select(*RECORD_COLUMNS)
+    return numbered.withColumn("Update_time", F.lit(as_timestamp(load_time)).cast("timestamp")).select(*RECORD_COLUMNS)
 
 
 def clean_initial(typed: DataFrame, start, end, load_time) -> DataFrame:
@@ -96,7 +96,7 @@ def holders_from_names(names: DataFrame, load_time, first_id=1) -> DataFrame:
     numbered = assign_dense_ids(
         keyed, "ID_holder", [F.col("org_name")], F.substring("org_name", 1, 2), first_id=first_id
     )
-    return numbered.withColumn("Update_time", F.lit(load_time).cast("timestamp")).select(*HOLDER_COLUMNS)
+    return numbered.withColumn("Update_time", F.lit(as_timestamp(load_time)).cast("timestamp")).select(*HOLDER_COLUMNS)
 
 
 def build_holders(records: DataFrame, load_time) -> DataFrame:

@@ -39,14 +39,18 @@ class LoadStopped(RuntimeError):
     """Raised on purpose to stop a load after a number of table writes."""
 
 
-def initial_load(store: Store, inp: Inputs, start, end, load_time) -> DataFrame:
-    """Load all seven tables from ``start`` to ``end`` into an emptied store; returns row counts."""
+def initial_load(store: Store, inp: Inputs, start, end, load_time, set_aside: DataFrame | None = None) -> DataFrame:
+    """Load all seven tables from ``start`` to ``end`` into an emptied store; returns row counts.
+
+    Invalid rows go to the quarantine, and ``set_aside``, rows that are known to fit no load.
+    """
     start, end, load_time = as_date(start), as_date(end), as_timestamp(load_time)
     store.create()
     store.reset()
     typed = inp.typed
     counts = {}
-    store.write_quarantine(D.quarantine(inp.raw), start, whole=True)
+    invalid = D.quarantine(inp.raw)
+    store.write_quarantine(invalid if set_aside is None else invalid.unionByName(set_aside), start, whole=True)
     records_noid, _ = R.clean_records(typed, start, end)
     records = store.write_batch("records", R.with_record_ids(records_noid, load_time), start, whole=True)
     counts["records"] = store.last_count
@@ -74,7 +78,7 @@ def initial_load(store: Store, inp: Inputs, start, end, load_time) -> DataFrame:
 def rebuild_statistics(store: Store, through_load_start: dt.date, end: dt.date) -> int:
     """Replace sta_records from every stored positions row up to this load (committed or not)."""
     positions = store.read_through("positions", through_load_start)
-    return store.replace("sta_records", S.daily_statistics_from_changes(S.change_days(positions), end))
+    return store.replace("sta_records", S.daily_statistics_from_changes(S.change_days(positions), end), through_load_start)
 
 
 @dataclass
@@ -184,9 +188,11 @@ class Update:
         return M.load_market_index(self.inp.index, self.load_start, self.end)
 
 
-def incremental_load(store: Store, inp: Inputs, end, load_time, stop_after: int | None = None) -> DataFrame:
+def incremental_load(store: Store, inp: Inputs, end, load_time, stop_after: int | None = None, set_aside: DataFrame | None = None) -> DataFrame:
     """Advance a committed store to ``end``; returns rows added per table.
 
+    ``set_aside`` rows, which this and later loads won't use, go to the quarantine.
+
     An ``end`` not after the positions mark adds nothing. ``stop_after``
     stops the load after that many table writes (to exercise restarts).
     """
@@ -220,7 +226,8 @@ def incremental_load(store: Store, inp: Inputs, end, load_time, stop_after: int
     added["markets"] = store.write("markets", up.markets(), ls)
     positions, late = P.positions_panel_update(up.seed(), records.drop("ID_record", "Update_time"), up.mark, up.end)
     step()
-    store.write_quarantine(_late_rows(late), ls)
+    late = _late_rows(late)
+    store.write_quarantine(late if set_aside is None else late.unionByName(set_aside), ls)
     added["positions"] = store.write("positions", positions, ls)
     step()
     added["sta_records"] = rebuild_statistics(store, ls, up.end)

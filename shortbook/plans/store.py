@@ -4,12 +4,12 @@ Layout under the store root::
 
     records/ positions/ issuers/ holders/ stocks/ markets/   base tables, partitioned by load_start
     quarantine/                                              rows set aside, partitioned by load_start
-    sta_records/                                             daily statistics, replaced on every load
+    sta_records/                                             daily statistics, a whole version per load_start
     _loads/                                                  one row per committed load
 
 Plain Parquet has no multi-table transactions, so every load writes its
-rows into its own ``load_start`` partition (the day after the previous
-load's end) with dynamic partition overwrite, and commits by appending a
+rows into its own ``load_start`` folder (the day after the previous
+load's end), replacing what was there, and commits by appending a
 row to ``_loads`` only after all tables are written. State is read only
 from committed loads. A load that stopped part-way therefore left nothing
 visible, and running it again recomputes the same rows and overwrites the
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shortbook.config import shared_dir
+from shortbook.streaming.tables import path_exists
 
 S, D, TS, DB, L, I = T.StringType(), T.DateType(), T.TimestampType(), T.DoubleType(), T.LongType(), T.IntegerType()
 
@@ -121,10 +122,9 @@ class Store:
     # Reading.
 
     def loads(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOADS_SCHEMA).parquet(self.path("_loads"))
-        except Exception:
+        if not path_exists(self.spark, self.path("_loads")):
             return self.spark.createDataFrame([], LOADS_SCHEMA)
+        return self.spark.read.schema(LOADS_SCHEMA).parquet(self.path("_loads"))
 
     def last_load(self) -> dict | None:
         """The latest committed load (start, end, load_start), or None for an empty store.
@@ -142,11 +142,11 @@ class Store:
         last = self.last_load()
         if last is None:
             return self.spark.createDataFrame([], schema)
-        if table == "sta_records":
-            return self.spark.read.schema(schema).parquet(self.path(table))
         full = T.StructType(schema.fields + [T.StructField("load_start", D)])
         df = self.spark.read.schema(full).parquet(self.path(table))
-        return df.where(F.col("load_start") <= F.lit(last["end"])).drop("load_start")
+        # Every load writes all daily statistics anew; the other tables grow by load.
+        committed = F.col("load_start") == F.lit(last["load_start"]) if table == "sta_records" else F.col("load_start") <= F.lit(last["end"])
+        return df.where(committed).drop("load_start")
 
     def read_through(self, table: str, load_start: dt.date) -> DataFrame:
         """Rows of all loads up to and including the one starting on ``load_start``."""
@@ -201,24 +201,26 @@ class Store:
             bad, self.last_count = violations(batch, table)
             if bad:
                 raise ConstraintViolation(f"{table}: {bad}")
-        (
-            batch.withColumn("load_start", F.lit(load_start).cast("date"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if whole else "dynamic")
-            .partitionBy("load_start")
-            .parquet(self.path(table))
-        )
+        self._write_load(table, batch, load_start, whole)
         if self.last_count is None:
             self.last_count = batch.count()
         return batch
 
-    def replace(self, table: str, df: DataFrame) -> int:
-        """Validate and replace a whole derived table."""
+    def _write_load(self, table: str, batch: DataFrame, load_start: dt.date, whole: bool) -> None:
+        """Write one load's folder; an empty batch too replaces what a stopped load left there."""
+        if whole:
+            rows = batch.withColumn("load_start", F.lit(load_start).cast("date")).write.mode("overwrite")
+            rows.option("partitionOverwriteMode", "static").partitionBy("load_start").parquet(self.path(table))
+        else:
+            batch.write.mode("overwrite").parquet(f"{self.path(table)}/load_start={load_start}")
+
+    def replace(self, table: str, df: DataFrame, load_start: dt.date) -> int:
+        """Validate and write a whole derived table as this load's version; readers see it after the commit."""
         batch = self.stage(conform(df, table), table)
         bad, rows = violations(batch, table)
         if bad:
             raise ConstraintViolation(f"{table}: {bad}")
-        batch.write.mode("overwrite").parquet(self.path(table))
+        self._write_load(table, batch, load_start, whole=False)
         return rows
 
     def write_quarantine(self, df: DataFrame, load_start: dt.date, whole: bool = False) -> None:
@@ -236,10 +238,9 @@ class Store:
 
     def create(self) -> None:
         """Create empty tables, so readers see the schemas before the first load."""
-        for table in BASE_TABLES + ["quarantine"]:
+        for table in ALL_TABLES + ["quarantine"]:
             full = T.StructType(SCHEMAS[table].fields + [T.StructField("load_start", D)])
             self.spark.createDataFrame([], full).write.mode("ignore").partitionBy("load_start").parquet(self.path(table))
-        self.spark.createDataFrame([], SCHEMAS["sta_records"]).write.mode("ignore").parquet(self.path("sta_records"))
         self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("ignore").parquet(self.path("_loads"))
 
     def row_counts(self) -> DataFrame:

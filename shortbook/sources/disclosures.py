@@ -8,8 +8,6 @@ Emittent (issuer), ISIN, Position (percent, decimal comma) and Datum
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +24,7 @@ RAW_SCHEMA = T.StructType(
 TYPED_COLUMNS = ["Holder", "Issuer", "ISIN", "Position", "Date", "source_file", "fetched_at"]
 
 # Name of a landed file: shortposition_<first day>_<last day>.csv, days as yyyyMMdd.
-FILE_NAME_PATTERN = r"^shortposition_([0-9]{8})_([0-9]{8})\.csv$"
+FILE_NAME_PATTERN = r"^shortposition_([0-9]{8})_([0-9]{8})\.csv\z"
 
 
 def read_disclosures(spark: SparkSession, path: str) -> DataFrame:
@@ -34,25 +32,11 @@ def read_disclosures(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
-def read_disclosure_csv(spark: SparkSession, path: str, fetched_at: dt.datetime | None = None) -> DataFrame:
-    """Read downloaded CSV files by header name, every column as text.
-
-    The file name becomes ``source_file``; ``fetched_at`` is the given
-    download time, else the file's modification time.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    for c in RAW_COLUMNS:
-        if c not in raw.columns:
-            raw = raw.withColumn(c, F.lit(None).cast("string"))
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    stamp = F.lit(fetched_at).cast("timestamp") if fetched_at else F.col("_metadata.file_modification_time")
-    return raw.select(*[F.col(c).cast("string") for c in RAW_COLUMNS], name.alias("source_file"), stamp.alias("fetched_at"))
+def outside_range(raw: DataFrame, start, end) -> DataFrame:
+    """Valid rows dated before ``start`` or after ``end``, unchanged, with that as the reason."""
+    day = parse_day(F.col("Datum"))
+    reason = F.when(day < F.lit(start), "before_range").when(day > F.lit(end), "after_range")
+    return with_check(raw).where(F.col("_reason").isNull()).withColumn("reason", reason).where("reason IS NOT NULL").drop("_reason")
 
 
 def _reason() -> Column:

@@ -21,6 +21,7 @@ from shortbook.operators import positions as P
 from shortbook.operators import records as R
 from shortbook.operators import statistics as S
 from shortbook.sources import disclosures as D
+from shortbook.sources.csv_files import csv_rows, whole_files
 from shortbook.streaming.tables import BatchTable, VersionedTable, path_exists
 
 KEY = ["Holder", "Issuer", "ISIN", "Position", "Date"]
@@ -64,17 +65,8 @@ def read_landed_parquet(spark: SparkSession, landing: str, files_per_batch: int
 
 
 def read_landed_csv(spark: SparkSession, landing: str, files_per_batch: int = 50) -> DataFrame:
-    """Stream downloaded CSV files by header name; the file name and modification time tag the rows."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in D.RAW_COLUMNS])
-    raw = (
-        spark.readStream.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(landing)
-    )
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    return raw.select(*D.RAW_COLUMNS, name.alias("source_file"), F.col("_metadata.file_modification_time").alias("fetched_at"))
+    """Stream raw rows of downloaded CSV files, each read by its own header; the file name and modification time tag the rows."""
+    return csv_rows(whole_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
@@ -256,3 +248,32 @@ def dropped_counts(spark: SparkSession, out: str) -> DataFrame:
     """Rows set aside per batch and status."""
     full = T.StructType(DROP_COUNTS.fields + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(full).parquet(_path(out, "drop_counts"))
+
+
+# Lines of whole CSV files, each file once.
+
+LINES = T.StructType([T.StructField(c, T.DoubleType() if c == "Position" else T.DateType() if c == "Date" else T.TimestampType() if c == "fetched_at" else T.StringType()) for c in D.TYPED_COLUMNS])
+FILES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("fetched_at", T.TimestampType())])
+
+
+def csv_file_stream(files: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Write every valid line of a stream of files (file_name, fetched_at, content); quarantine the others.
+
+    A file that lands again, in this run or a later one, adds nothing.
+    """
+    spark = files.sparkSession
+    lines, seen, quarantine = BatchTable(spark, _path(out, "lines"), LINES), BatchTable(spark, _path(out, "files"), FILES), BatchTable(spark, _path(out, "quarantine"), QUARANTINED)
+    key = FILES.fieldNames()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(key).join(seen.read(before=batch_id), key, "left_anti")
+        raw = csv_rows(new)
+        lines.write(D.ingest(raw), batch_id)
+        quarantine.write(D.quarantine(raw), batch_id)
+        seen.write(new, batch_id)
+
+    return _run(files, handle, checkpoint)
+
+
+def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
+    return BatchTable(spark, _path(out, "lines"), LINES).read()

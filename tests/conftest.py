@@ -12,9 +12,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8, app="shortbook-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shortbook-ckpt-"))
+    session = build_session("local[8]", app="shortbook-tests", shared=tempfile.mkdtemp(prefix="shortbook-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
