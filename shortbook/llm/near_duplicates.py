@@ -132,7 +132,9 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame, threshold: float, w
                 found = [x.tobytes() for x in shingle_sets(part["text"], width)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "set"])
 
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    # The ids grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    candidates = buckets.select("doc_id").distinct().hint("shuffle_hash")
+    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id", "left_semi")
     sets = materialize(wanted.mapInArrow(shingles, "doc_id long, set binary"), "near-sets")
 
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
