@@ -64,7 +64,9 @@ class TextEncoder:
         at = coded.indices.to_numpy()
         each = sizes[at]
         ends = np.concatenate([[0], np.cumsum(each)])
-        found = ids[np.repeat(starts[at] - ends[:-1], each) + np.arange(ends[-1])]
+        places = np.repeat((starts[at] - ends[:-1]).astype(np.int32), each)
+        places += np.arange(ends[-1], dtype=np.int32)
+        found = ids[places]
         counts = np.diff(ends[bounds - bounds[0]])
         rows = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
         if not len(rows):

@@ -116,7 +116,7 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.
                 yield np.zeros(0, np.uint64)
 
 
-def byte_slices(batch: pa.RecordBatch, column: str, size: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def byte_slices(batch: pa.RecordBatch, column: str, size: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges whose texts in ``column`` take about ``size`` bytes."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, first = np.cumsum(sizes), 0
