@@ -10,7 +10,9 @@ Equal sets are one candidate from the start. Pairs within a group of near
 copies are not all listed: first every document is compared with one hub of each
 of its buckets. Only where a bucket still holds more than one component are
 pairs across components compared as well, so no link that would join two
-components is missed.
+components is missed. Small buckets list these pairs; large ones are cut into
+blocks, and a task that compares two blocks returns only links that join
+components, so a group of copies never yields rows for all its pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ HASHES = 128
 BATCH = 16
 # Chance that all bands miss a pair just similar enough, and that a pair is dropped wrongly at one comparison.
 BAND_MISS, MISS = 1e-4, 1e-5
+# Buckets of up to this many documents list their pairs; larger ones are compared in blocks of about BLOCK shingles.
+LISTED, BLOCK = 8, 1 << 18
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 
@@ -57,6 +61,21 @@ def least_matches(threshold: float) -> np.ndarray:
     return needed
 
 
+def plausible(one: np.ndarray, other: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Indexes of the signature pairs that stay likely enough to be similar, compared batch by batch."""
+    alive, matches = np.arange(len(other)), np.zeros(len(other), np.int64)
+    for first in range(0, HASHES, BATCH):
+        matches[alive] += (one[alive, first:first + BATCH] == other[alive, first:first + BATCH]).sum(axis=1)
+        alive = alive[matches[alive] >= needed[first + BATCH]]
+    return alive
+
+
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two full shingle sets share at least ``percent`` of all their shingles."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
 def signatures(docs: DataFrame, threshold: float, width: int = WIDTH) -> DataFrame:
     """doc_id, n_shingles, a digest of the whole set, its MinHash signature and its band keys, per row of ``docs``."""
     rows = band_rows(threshold)
@@ -97,19 +116,12 @@ def confirmed_links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, thresh
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u4").reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
-            alive, matches = np.arange(len(one)), np.zeros(len(one), np.int64)
-            for first in range(0, HASHES, BATCH):
-                matches[alive] += (one[alive, first:first + BATCH] == other[alive, first:first + BATCH]).sum(axis=1)
-                alive = alive[matches[alive] >= needed[first + BATCH]]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            yield batch.select(["a", "b"]).take(pa.array(plausible(one, other, needed)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch["set_a"], batch["set_b"], strict=True):
-                one, other = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(one) + len(other) - shared))
+            sets = zip(batch["set_a"], batch["set_b"], strict=True)
+            linked = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent) for a, b in sets]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     def with_both(pairs: DataFrame, facts: DataFrame, column: str) -> DataFrame:
@@ -120,9 +132,47 @@ def confirmed_links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, thresh
     return with_both(likely, sets, "set").mapInArrow(verify, "a long, b long").distinct()
 
 
+def block_links(placed: DataFrame, signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join different components within large buckets.
+
+    ``placed`` has a row per bucket and document, with the number of its band,
+    its component, the bucket's main component, and into how many blocks the
+    bucket's documents (``blocks``) and those outside the main component
+    (``other_blocks``) are cut. Every block of the latter meets every block of
+    all. A pair is compared only in the first bucket that it shares.
+    """
+    needed, percent, rows = least_matches(threshold), round(100 * threshold), band_rows(threshold)
+    bands = HASHES // rows
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, label, asks = (table[c].to_numpy() for c in ("doc_id", "component", "asks"))
+        label, band = label.copy(), table["band"][0].as_py()
+        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), "<u4").reshape(-1, HASHES)
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["set"]]
+        members, found = np.flatnonzero(~asks), []
+        for i in np.flatnonzero(asks):
+            apart = members[label[members] != label[i]]
+            apart = apart[plausible(np.broadcast_to(signature[i], (len(apart), HASHES)), signature[apart], needed)]
+            equal = (signature[apart, :bands * rows] == signature[i, :bands * rows]).reshape(-1, bands, rows).all(axis=2)
+            for j in apart[equal.argmax(axis=1) == band]:
+                if label[i] != label[j] and similar(shingles[i], shingles[j], percent):
+                    found.append(sorted((ids[i], ids[j])))
+                    label[label == label[j]] = label[i]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    parts = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    place = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    columns = ["bucket", "band", "doc_id", "component"]
+    asking = placed.where("component != main").select(*columns, F.lit(True).alias("asks"), place("other_blocks").alias("p"), parts("blocks").alias("q"))
+    asked = placed.select(*columns, F.lit(False).alias("asks"), parts("other_blocks").alias("p"), place("blocks").alias("q"))
+    facts = signed.select("doc_id", "signature").join(sets, "doc_id")
+    return asking.unionByName(asked).join(facts, "doc_id").groupBy("bucket", "p", "q").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicate_links(docs: DataFrame, signed: DataFrame, threshold: float, width: int = WIDTH) -> DataFrame:
     """Links (a, b) between documents with different sets, enough to connect every component of similar ones."""
-    buckets = signed.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = signed.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = materialize(buckets.join(hubs, "bucket"), "near-buckets")
 
@@ -142,13 +192,20 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame, threshold: float, w
     links = materialize(confirmed_links(to_hubs, signed, sets, threshold), "near-links")
 
     known = connected_components(links).withColumnRenamed("id", "doc_id")
-    placed = buckets.drop("hub").join(known, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
-    main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-    placed = materialize(placed.join(main.where("n > 1").drop("n"), "bucket"), "near-open-buckets")
-    others = placed.where("component != main").select("bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    across = others.join(placed, "bucket").where("component != other_component").select(*ordered("doc_id", "other")).distinct()
+    placed = buckets.drop("hub").join(known, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("size"))
+    largest = F.max_by(F.struct("component", "size"), F.struct("members", "component"))
+    opened = parts.groupBy("bucket").agg(largest.alias("main"), F.sum("members").alias("members"), F.sum("size").alias("size"), F.count("*").alias("n")).where("n > 1")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    opened = opened.select("bucket", "members", F.col("main.component").alias("main"), blocks(F.col("size")).alias("blocks"), blocks(F.col("size") - F.col("main.size")).alias("other_blocks"))
+    placed = materialize(placed.join(opened, "bucket"), "near-open-buckets")
+
+    listed = placed.where(F.col("members") <= LISTED)
+    others = listed.where("component != main").select("bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+    across = others.join(listed, "bucket").where("component != other_component").select(*ordered("doc_id", "other")).distinct()
     rest = across.join(to_hubs, ["a", "b"], "left_anti")
-    return links.unionByName(materialize(confirmed_links(rest, signed, sets, threshold), "near-links"))
+    in_blocks = block_links(placed.where(F.col("members") > LISTED), signed, sets, threshold)
+    return links.unionByName(materialize(confirmed_links(rest, signed, sets, threshold).unionByName(in_blocks), "near-links"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = WIDTH) -> DataFrame:
@@ -162,9 +219,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = WIDTH)
     without one are left out.
     """
     every = materialize(signatures(docs, threshold, width), "near-signatures")
-    first = F.struct("doc_id", "signature", "bands")
+    first = F.struct("doc_id", "n_shingles", "signature", "bands")
     sets = every.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(first, "doc_id").alias("first"))
-    sets = materialize(sets.select("digest", "doc_id", "first.signature", "first.bands"), "near-distinct")
+    sets = materialize(sets.select("digest", "doc_id", "first.n_shingles", "first.signature", "first.bands"), "near-distinct")
     links = near_duplicate_links(docs, sets, threshold, width)
     groups = sets.select("digest", "doc_id").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
     groups = groups.select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))

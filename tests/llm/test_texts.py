@@ -7,9 +7,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shortbook.config import new_work_dir
+from shortbook.llm import near_duplicates as near_duplicates_module
 from shortbook.llm import separator_counts, token_files
 from shortbook.llm.decontamination import find_contamination, remove_passages
 from shortbook.llm.encoding import TextEncoder
@@ -134,9 +136,11 @@ def test_contamination_against_all_windows(spark):
     assert [r.doc_id for r in kept] == [0, 2] and kept[0].text.endswith(" - ! End.") and kept[0].n_chars == len(kept[0].text)
 
 
-def test_near_duplicates_against_all_pairs(spark):
+@pytest.mark.parametrize("groups", [12, 1])
+def test_near_duplicates_against_all_pairs(spark, monkeypatch, groups):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 4000)
     rng = random.Random(4)
-    base = [[f"w{rng.randrange(10**6)}" for _ in range(80)] for _ in range(12)]
+    base = [[f"w{rng.randrange(10**6)}" for _ in range(80)] for _ in range(groups)]
     texts = [None, "", "one two", "ONE  two", "two one"]
     for _ in range(150):
         copy = list(rng.choice(base))
