@@ -25,6 +25,8 @@ SPACES = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x
 CUTS = ((r"(\pL)([.,])", "\\1\x00\\2"), (rf"([^\x00{SPACES}])\n([^\x00{SPACES}])", "\\1\x00\n\x00\\2"))
 # Distinct pieces remembered by a Python worker, about 150 bytes each.
 REMEMBERED = 500_000
+# Pieces encoded at once: the library's results take far more memory than the ids.
+AT_ONCE = 4096
 
 
 class TextEncoder:
@@ -86,8 +88,10 @@ class TextEncoder:
             self.known = {}
         known = self.known
         new = [x for x in names if x not in known]
-        for name, found in zip(new, self.whole.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[name] = array(self.code, found.ids).tobytes()
+        for first in range(0, len(new), AT_ONCE):
+            some = new[first:first + AT_ONCE]
+            for name, found in zip(some, self.whole.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                known[name] = array(self.code, found.ids).tobytes()
         found = [known[x] for x in names]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
         return np.frombuffer(b"".join(found), self.dtype), np.cumsum(sizes) - sizes, sizes

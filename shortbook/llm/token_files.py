@@ -105,6 +105,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         finally:
             if file is not None:
                 file.close()
+            # The worker lives on and may serve tasks of other jobs.
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     path = f"{folder.rstrip('/')}/index"
