@@ -1,11 +1,15 @@
-"""Near-duplicate embeddings by spherical-cap filters.
+"""Near-duplicate embeddings by spherical filters.
 
-A filter is a random direction; a vector passes all filters whose direction is
-close enough to its own. Similar vectors share filters with high probability,
+A filter is a random direction; a vector passes the few filters whose directions
+are nearest to its own. Similar vectors share filters with high probability,
 others rarely. Directions are a product code: each joins one codeword for the
-first half of the dimensions with one for the second, so a vector finds all its
+first half of the dimensions with one for the second, so a vector finds its
 filters among a square number of directions by scoring the two halves alone.
 
+Two similar vectors may share no filter of one code. Further codes, each rotated
+at random, miss the pair independently. There are as many as it takes to miss a
+pair at the least cosine with a probability of MISSED, for the rows at hand.
+
 Vectors that share a filter are compared exactly, block by block, by matrix
 products. A pair that shares several filters counts in the first one only. A
 filter with many vectors is cut into blocks, and a block yields one row per
@@ -17,7 +21,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,35 +30,61 @@ from pyspark.sql import functions as F
 from shortbook.config import materialize
 from shortbook.llm.components import connected_components
 
-# Filters that a vector passes, and vectors that pass a filter, on average.
-FILTERS_EACH, VECTORS_EACH = 40, 48
+# Filters of a code that every vector passes, and vectors that pass a filter on average.
+FILTERS_EACH, VECTORS_EACH = 8, 24
+# The probability that a pair at the least cosine shares no filter of any code.
+MISSED = 1e-4
+MOST_CODES = 40
 BLOCK = 1000
+# Places in the orders of both halves' codewords that a sum among the largest can come from.
+PLACES = np.array([(i, j) for i in range(FILTERS_EACH) for j in range(FILTERS_EACH) if (i + 1) * (j + 1) <= FILTERS_EACH]).T
 
 
-@lru_cache(maxsize=8)
-def code(dimension: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two sets of ``size`` random codewords, for the halves of randomly rotated vectors."""
-    rng = np.random.default_rng(dimension)
+@lru_cache(maxsize=64)
+def code(dimension: int, size: int, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two sets of ``size`` random codewords, for the halves of vectors rotated at random for this ``number``."""
+    rng = np.random.default_rng((dimension, number))
     rotation = np.linalg.qr(rng.standard_normal((dimension, dimension)))[0]
     half = (dimension + 1) // 2
-    words = [rng.standard_normal((size, n)) / math.sqrt(dimension) for n in (half, dimension - half)]
+    words = [rng.standard_normal((size, n)) for n in (half, dimension - half)]
+    words = [w / np.linalg.norm(w, axis=1, keepdims=True) * math.sqrt(w.shape[1]) for w in words]
     return rotation[:, :half] @ words[0].T, rotation[:, half:] @ words[1].T
 
 
-def passed_filters(unit: np.ndarray, size: int) -> list[np.ndarray]:
-    """For every unit vector, the numbers of all filters it passes, ascending."""
-    first, second = (unit @ words for words in code(unit.shape[1], size))
-    least = NormalDist().inv_cdf(1 - min(0.5, FILTERS_EACH / size**2)) / math.sqrt(unit.shape[1])
-    found = []
-    for one, other in zip(first, second, strict=True):
-        rows = np.flatnonzero(one >= least - other.max())
-        columns = np.flatnonzero(other >= least - one.max())
-        row, column = np.nonzero(one[rows, None] + other[columns] >= least)
-        found.append(np.sort(rows[row] * size + columns[column]))
-    return found
+def passed_filters(unit: np.ndarray, size: int, number: int) -> np.ndarray:
+    """For every unit vector, the numbers of the FILTERS_EACH filters of a code that it passes, ascending."""
+    scores = [unit @ words for words in code(unit.shape[1], size, number)]
+    best = [np.argsort(-score, axis=1, kind="stable")[:, :FILTERS_EACH] for score in scores]
+    rows, columns = (order[:, np.minimum(places, size - 1)] for order, places in zip(best, PLACES, strict=True))
+    sums = np.take_along_axis(scores[0], rows, 1) + np.take_along_axis(scores[1], columns, 1)
+    chosen = np.argsort(-sums, axis=1, kind="stable")[:, :FILTERS_EACH]
+    return np.sort(np.take_along_axis((number * size + rows) * size + columns, chosen, 1), axis=1)
+
 
+@lru_cache(maxsize=64)
+def codes_needed(dimension: int, size: int, least_cosine: float) -> tuple[int, int]:
+    """The size and number of codes that miss a pair at ``least_cosine`` with a probability of MISSED.
 
-def compare(filter_id: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, passed: list[np.ndarray], blocks: np.ndarray, pair: tuple[int, int], least_cosine: float):
+    Judged by what one code misses of random pairs. Where that takes more than
+    MOST_CODES codes of ``size``, as in few dimensions, they are smaller.
+    """
+    rng, pairs, missed = np.random.default_rng(dimension), 4000, 0
+    for _ in range(0, pairs, 500):
+        one, other = rng.standard_normal((2, 500, dimension))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (one * other).sum(axis=1, keepdims=True) * one
+        other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
+        other = least_cosine * one + math.sqrt(max(0.0, 1 - least_cosine**2)) * other
+        other /= np.linalg.norm(other, axis=1, keepdims=True)
+        first, second = passed_filters(one, size, 0), passed_filters(other, size, 0)
+        missed += int((~(first[:, :, None] == second[:, None, :]).any(axis=(1, 2))).sum())
+    # Two standard deviations more than counted, so that chance does not leave too few codes.
+    share = min((missed + 2 * math.sqrt(missed + 1)) / pairs, 1 - 1 / pairs)
+    number = math.ceil(math.log(MISSED) / math.log(share))
+    return (size, number) if number <= MOST_CODES or size <= 4 else codes_needed(dimension, size // 2, least_cosine)
+
+
+def compare(filter_id: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, passed: np.ndarray, blocks: np.ndarray, pair: tuple[int, int], least_cosine: float):
     """Links between two blocks (or within one) of the vectors of a filter.
 
     Returns per vector how many vectors it is linked with and has not met in an
@@ -67,11 +96,13 @@ def compare(filter_id: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarra
         linked &= blocks[:, None] != blocks[None, :]
     if not linked.any():
         return None
-    earlier = [p[:np.searchsorted(p, filter_id)] for p in passed]
-    known, place = np.unique(np.concatenate(earlier), return_inverse=True)
-    marks = np.zeros((len(ids), len(known)), np.float32)
-    marks[np.repeat(np.arange(len(ids)), [len(e) for e in earlier]), place] = 1
-    new = linked & (marks @ marks.T == 0)
+    new = linked.copy()
+    for own in np.split(passed, passed.shape[1] // FILTERS_EACH, axis=1):
+        row, column = np.nonzero(own < filter_id)
+        known, place = np.unique(own[row, column], return_inverse=True)
+        marks = np.zeros((len(ids), len(known)), np.float32)
+        marks[row, place] = 1
+        new &= marks @ marks.T == 0
     label = ids.copy()
     while True:
         least = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -94,20 +125,22 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     finite = "size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf')) AND exists(v, x -> x != 0)"
     rows = materialize(rows.withColumn("v", F.expr(f"CASE WHEN {finite} THEN v END")), "vectors")
     distinct = materialize(rows.where("v IS NOT NULL").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors-distinct")
-    size = max(4, math.ceil(math.sqrt(FILTERS_EACH * distinct.count() / VECTORS_EACH)))
+    largest = max(4, math.ceil(math.sqrt(FILTERS_EACH * distinct.count() / VECTORS_EACH)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.diff(batch["v"].offsets.to_numpy())
             for n in np.unique(lengths):
                 same = batch.filter(pa.array(lengths == n))
+                size, codes = codes_needed(int(n), largest, least_cosine)
                 for first in range(0, len(same), 500):
                     part = same.slice(first, 500)
                     raw = part["v"].flatten().to_numpy().reshape(-1, n)
                     raw = raw / np.abs(raw).max(axis=1, keepdims=True)
                     unit = raw / np.linalg.norm(raw, axis=1, keepdims=True)
+                    passed = np.concatenate([passed_filters(unit, size, k) for k in range(codes)], axis=1)
                     yield pa.RecordBatch.from_arrays(
-                        [part["id"], part["copies"], pa.array([x.tobytes() for x in unit], pa.binary()), pa.array([int(n)] * len(part), pa.int32()), pa.array(passed_filters(unit, size), pa.list_(pa.int64()))],
+                        [part["id"], part["copies"], pa.array([x.tobytes() for x in unit], pa.binary()), pa.array([int(n)] * len(part), pa.int32()), pa.array(list(passed), pa.list_(pa.int64()))],
                         names=["id", "copies", "unit", "length", "passed"])
 
     schema = "id long, copies long, unit binary, length int, passed array<long>"
@@ -123,8 +156,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
         for group in whole_groups(batches, keys):
             ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
             unit = np.frombuffer(b"".join(group["unit"].to_pylist()), np.float64).reshape(len(ids), -1)
-            lists = group["passed"].combine_chunks()
-            passed = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+            passed = group["passed"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             first = {k: group[k][0].as_py() for k in keys}
             found = compare(first["filter"], ids, copies, unit, passed, group["block"].to_numpy(), (first["i"], first["j"]), least_cosine)
             if found:

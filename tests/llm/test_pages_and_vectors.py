@@ -65,3 +65,14 @@ def test_similar_vectors_against_all_pairs(spark):
     assert sum(r.n_links for r in found) >= 0.97 * sum(n_links)
     assert all(r.n_links <= n for r, n in zip(found, n_links, strict=True))
     assert np.mean([r.component_id == g for r, g in zip(found, group, strict=True)]) >= 0.99
+
+
+def test_similar_vectors_finds_isolated_pairs(spark):
+    rng = np.random.default_rng(6)
+    one, other = rng.standard_normal((2, 6000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other = 0.901 * one + np.sqrt(1 - 0.901**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(np.concatenate([one, other]).tolist())), "vec_id long, embedding array<float>")
+    found = similar_vectors(rows).where("vec_id >= 6000 AND n_links = 1 AND component_id = vec_id - 6000").count()
+    assert found >= 5995
