@@ -15,8 +15,12 @@ SILENT = frozenset("script style head title noscript template svg math iframe ob
 # An opening tag that ends an element of the second kind, if it is the innermost block.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NAME = re.compile(r"[a-z]+|[0-9]+")
-# Deeper elements count as their ancestor at this depth, so that odd pages stay cheap.
-MAX_DEPTH = 200
+
+
+class Element(NamedTuple):
+    tag: str
+    names: tuple[str, ...]
+    is_main: bool
 
 
 class Block(NamedTuple):
@@ -32,10 +36,27 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []
+        self.open: list[Element] = []
+        # Where the open elements of each tag stand, and how many of them have each name, outermost first.
+        self.places: dict[str, list[int]] = {}
+        self.names: dict[str, int] = {}
         self.parts: list[str] = []
         self.silent = self.links = self.linked = 0
 
+    def end_innermost(self):
+        element = self.open.pop()
+        self.places[element.tag].pop()
+        for name in element.names:
+            self.names[name] -= 1
+            if not self.names[name]:
+                del self.names[name]
+
+    def end_element(self, tag):
+        """End the innermost open element of this tag, if there is one, and all that is open inside."""
+        if places := self.places.get(tag):
+            for _ in range(len(self.open) - places[-1]):
+                self.end_innermost()
+
     def handle_starttag(self, tag, attrs):
         if tag in SILENT:
             self.silent += 1
@@ -45,13 +66,17 @@ class BlockParser(HTMLParser):
             self.links += 1
         if tag not in INLINE:
             self.end_block()
-            while self.open and (self.open[-1][0] == "p" or self.open[-1][0] in ENDS.get(tag, ())):
-                self.open.pop()
-            if tag not in VOID and len(self.open) < MAX_DEPTH:
+            while self.open and (self.open[-1].tag == "p" or self.open[-1].tag in ENDS.get(tag, ())):
+                self.end_innermost()
+            if tag not in VOID:
                 attrs = dict(attrs)
                 names = _NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}".lower())
-                main = attrs["data-main"] == "1" if "data-main" in attrs else bool(self.open and self.open[-1][2])
-                self.open.append((tag, (f"<{tag}>", *names[:12]), main))
+                main = attrs["data-main"] == "1" if "data-main" in attrs else bool(self.open and self.open[-1].is_main)
+                element = Element(tag, (f"<{tag}>", *names[:12]), main)
+                self.places.setdefault(tag, []).append(len(self.open))
+                self.open.append(element)
+                for name in element.names:
+                    self.names[name] = self.names.get(name, 0) + 1
 
     def handle_endtag(self, tag):
         if tag in SILENT:
@@ -60,10 +85,7 @@ class BlockParser(HTMLParser):
             self.links = max(0, self.links - 1)
         if tag not in INLINE:
             self.end_block()
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
-                    break
+            self.end_element(tag)
 
     def handle_data(self, data):
         if not self.silent:
@@ -75,8 +97,7 @@ class BlockParser(HTMLParser):
         if self.parts:
             raw = "".join(self.parts)
             if text := " ".join(raw.split()):
-                path = tuple(dict.fromkeys(name for _, names, _ in self.open for name in names))
-                self.blocks.append(Block(text, path, min(1.0, self.linked / len(raw)), bool(self.open and self.open[-1][2])))
+                self.blocks.append(Block(text, tuple(self.names), min(1.0, self.linked / len(raw)), bool(self.open and self.open[-1].is_main)))
             self.parts, self.linked = [], 0
 
 

@@ -31,6 +31,12 @@ def test_main_text_of_a_page(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("A & B\nFirst bold line.\nSecond <one>.", 36), ("", 0), ("", 0)]
 
 
+def test_deep_elements_end_with_their_own_tags():
+    deep = "<div>" * 300 + "<ul class=menu><li>Deep</ul>" + "</div>" * 300
+    inner, after = page_blocks(f"<div class=article-body>{deep}<p>After</p></div>")
+    assert "menu" in inner.path and after.path == ("<div>", "article", "body", "<p>")
+
+
 def test_archive_rebuilds_records(spark):
     pages = [(3, "http://a/", "<p>é</p>"), (1, "http://b/\r\nX: y", "<p>é</p>"), (2, None, None), (5, "http://c/", ""), (7, "http://d/", "x" * 5000)]
     archive = WebArchive(spark, new_work_dir(spark, "test-archive"))
