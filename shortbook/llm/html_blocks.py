@@ -11,7 +11,9 @@ from typing import NamedTuple
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split())
 # Elements without an end tag, and elements whose content is no text of the page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style head title noscript template svg math iframe object canvas audio video select textarea button datalist".split())
+SILENT = frozenset("script style title noscript template svg math iframe object canvas audio video select textarea button datalist".split())
+# Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 # An opening tag that ends an element of the second kind, if it is the innermost block.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NAME = re.compile(r"[a-z]+|[0-9]+")
@@ -21,6 +23,7 @@ class Element(NamedTuple):
     tag: str
     names: tuple[str, ...]
     is_main: bool
+    silent: bool  # it or an element around it holds no text of the page
 
 
 class Block(NamedTuple):
@@ -41,7 +44,7 @@ class BlockParser(HTMLParser):
         self.places: dict[str, list[int]] = {}
         self.names: dict[str, int] = {}
         self.parts: list[str] = []
-        self.silent = self.links = self.linked = 0
+        self.links = self.linked = 0
 
     def end_innermost(self):
         element = self.open.pop()
@@ -58,29 +61,29 @@ class BlockParser(HTMLParser):
                 self.end_innermost()
 
     def handle_starttag(self, tag, attrs):
-        if tag in SILENT:
-            self.silent += 1
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1].tag == "head":
+            self.end_element("head")
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
             self.links += 1
         if tag not in INLINE:
             self.end_block()
+            if tag == "button":
+                self.end_element(tag)
             while self.open and (self.open[-1].tag == "p" or self.open[-1].tag in ENDS.get(tag, ())):
                 self.end_innermost()
             if tag not in VOID:
                 attrs = dict(attrs)
                 names = _NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}".lower())
                 main = attrs["data-main"] == "1" if "data-main" in attrs else bool(self.open and self.open[-1].is_main)
-                element = Element(tag, (f"<{tag}>", *names[:12]), main)
+                element = Element(tag, (f"<{tag}>", *names[:12]), main, tag in SILENT or bool(self.open and self.open[-1].silent))
                 self.places.setdefault(tag, []).append(len(self.open))
                 self.open.append(element)
                 for name in element.names:
                     self.names[name] = self.names.get(name, 0) + 1
 
     def handle_endtag(self, tag):
-        if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag not in INLINE:
@@ -88,7 +91,9 @@ class BlockParser(HTMLParser):
             self.end_element(tag)
 
     def handle_data(self, data):
-        if not self.silent:
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self.end_element("head")
+        if not (self.open and self.open[-1].silent):
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)

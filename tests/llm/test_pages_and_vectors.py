@@ -31,6 +31,15 @@ def test_main_text_of_a_page(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("A & B\nFirst bold line.\nSecond <one>.", 36), ("", 0), ("", 0)]
 
 
+def test_elements_without_end_tags_silence_no_text_after_them():
+    texts = lambda html: [block.text for block in page_blocks(html)]
+    assert texts("<html><head><title>T</title><meta charset=utf-8><body><p>One<p>Two</body>") == ["One", "Two"]
+    assert texts("<head><style>p{}</style><p>One") == texts("<head><title>T</title>One") == ["One"]
+    for tag in ("button", "select", "object", "video", "svg"):
+        assert texts(f"<div>One<div><{tag}>hidden</div>Two</div><p>Three") == ["One", "Two", "Three"]
+    assert texts("<p>One</p><button>a<button>b</button>Two") == ["One", "Two"]
+
+
 def test_deep_elements_end_with_their_own_tags():
     deep = "<div>" * 300 + "<ul class=menu><li>Deep</ul>" + "</div>" * 300
     inner, after = page_blocks(f"<div class=article-body>{deep}<p>After</p></div>")
