@@ -137,6 +137,13 @@ class Update:
         first = self.store.max_id("holders", "ID_holder") + 1
         return R.holders_from_names(H.new_holder_names(self.unknown_holders()), self.load_time, first)
 
+    def unused_rows(self) -> DataFrame:
+        """Disclosures fetched after the positions mark that this update can't load, with the reason."""
+        since = dt.datetime.combine(self.load_start, dt.time(), dt.UTC)
+        fetched = self.inp.raw.where(F.col("fetched_at") >= F.lit(since))
+        outside = D.outside_range(fetched, self.load_start, self.end)
+        return D.quarantine(fetched).unionByName(outside.replace({"before_range": "late", "after_range": "after_end"}, subset="reason"))
+
     # Positions.
 
     def seed(self) -> DataFrame:
@@ -191,7 +198,8 @@ class Update:
 def incremental_load(store: Store, inp: Inputs, end, load_time, stop_after: int | None = None, set_aside: DataFrame | None = None) -> DataFrame:
     """Advance a committed store to ``end``; returns rows added per table.
 
-    ``set_aside`` rows, which this and later loads won't use, go to the quarantine.
+    Newly fetched rows that are invalid, late or dated after ``end`` go to the
+    quarantine, or ``set_aside`` in their place, if the caller knows the unused rows.
 
     An ``end`` not after the positions mark adds nothing. ``stop_after``
     stops the load after that many table writes (to exercise restarts).
@@ -224,10 +232,9 @@ def incremental_load(store: Store, inp: Inputs, end, load_time, stop_after: int
     added["stocks"] = store.write("stocks", stocks, ls)
     step()
     added["markets"] = store.write("markets", up.markets(), ls)
-    positions, late = P.positions_panel_update(up.seed(), records.drop("ID_record", "Update_time"), up.mark, up.end)
+    positions, _ = P.positions_panel_update(up.seed(), records.drop("ID_record", "Update_time"), up.mark, up.end)
     step()
-    late = _late_rows(late)
-    store.write_quarantine(late if set_aside is None else late.unionByName(set_aside), ls)
+    store.write_quarantine(up.unused_rows() if set_aside is None else set_aside, ls)
     added["positions"] = store.write("positions", positions, ls)
     step()
     added["sta_records"] = rebuild_statistics(store, ls, up.end)
@@ -237,16 +244,6 @@ def incremental_load(store: Store, inp: Inputs, end, load_time, stop_after: int
     return _added(store, added)
 
 
-def _late_rows(late: DataFrame) -> DataFrame:
-    """Batch records dated on or before the mark, in the quarantine layout."""
-    return late.select(
-        F.col("Holder").alias("Positionsinhaber"), F.col("Issuer").alias("Emittent"), "ISIN",
-        F.col("Position").cast("string").alias("Position"), F.col("Date").cast("string").alias("Datum"),
-        F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.lit("before_mark").alias("reason"),
-    )
-
-
 def _added(store: Store, added: dict) -> DataFrame:
     order = ["records", "holders", "positions", "issuers", "stocks", "markets", "sta_records"]
     return store.spark.createDataFrame([(t, int(added.get(t, 0))) for t in order], "table_name string, rows_added bigint")

@@ -11,6 +11,7 @@ from shortbook.operators import positions as P
 from shortbook.operators import statistics as S
 from shortbook.plans import loads as LD
 from shortbook.plans.store import ConstraintViolation, Store
+from shortbook.sources import disclosures as D
 
 FIRST_END = dt.date(2025, 12, 31)
 END = dt.date(2026, 12, 31)
@@ -64,6 +65,16 @@ def test_ids_are_dense_and_continue(updated):
         assert ids[0] == 1 and ids[1] == ids[2] == ids[3], table
 
 
+def test_update_accounts_for_every_newly_fetched_row(spark, updated):
+    store, inp, _, _ = updated
+    fetched = inp.raw.where("fetched_at >= '2026-01-01'")
+    kept = spark.read.parquet(store.path("quarantine")).where("load_start = '2026-01-01'")
+    valid = D.scan_range(D.ingest(fetched), dt.date(2026, 1, 1), END)
+    assert kept.where("reason = 'late'").count() > 0
+    assert kept.count() + valid.count() == fetched.count()
+    assert kept.select(*fetched.columns).exceptAll(fetched).count() == 0
+
+
 def test_update_to_a_past_end_adds_nothing(updated):
     store, inp, _, _ = updated
     added = {r["table_name"]: r["rows_added"] for r in LD.incremental_load(store, inp, END, T1).collect()}
