@@ -18,11 +18,24 @@ CONTEXT = 40
 THRESHOLD = 0.5
 
 
+# Characters of an IBAN, without spaces, by the country code that it starts with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """How spans of one kind are found and scored.
 
     ``hint`` is a cheap pattern that every text with such a span matches.
+    The span is what ``group`` of the pattern holds; it may reach beyond the match
+    if later matches are to be looked for inside it.
     A span's score is ``base``, plus 0.3 if ``words`` match shortly before it.
     """
 
@@ -31,6 +44,7 @@ class Kind:
     hint: str
     base: float
     words: str
+    group: int = 0
 
 
 # Patterns take the leftmost spans that don't overlap. Possessive quantifiers and the
@@ -41,7 +55,7 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, r"(?i)\b(?:ip|host|server|address)\b"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9][ -]?[0-9][ -]?[0-9]", 0.6, r"(?i)\b(?:card|visa|mastercard|credit|karte|tarjeta|carte)\b"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.6, r"(?i)\b(?:tel|phone|call|fax|mobile|telefon)\b"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.6, r"(?i)\b(?:iban|account|konto|compte|cuenta)\b"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}", r"[A-Z]{2}[0-9]{2}", 0.6, r"(?i)\b(?:iban|account|konto|compte|cuenta)\b", group=1),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]{3}-[0-9]{2}-[0-9]", 0.3, r"(?i)\b(?:ssn|social security)\b"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -82,10 +96,11 @@ def is_confirmed(kind: str, found: Column) -> Column:
 def spans_of(kind: Kind, text: Column) -> Column:
     """Array of (kind, start, end, score) of the confirmed spans, in code points, the end exclusive."""
     nothing = F.lit([]).cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
+    matched = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)) if kind.group else found
     between = F.transform(F.split(text, kind.pattern, -1), F.length)
-    # The text between spans and the spans alternate, so their lengths add up to positions.
-    proposed = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, span: F.struct(gap.alias("gap"), span.alias("text")))
+    # The text between matches and the matches alternate, so their lengths add up to positions.
+    proposed = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("gap"), found.alias("text"), F.transform(matched, F.length).alias("length"))
 
     def place(done: Column, span: Column) -> Column:
         start = done["at"] + span["gap"]
@@ -94,7 +109,7 @@ def spans_of(kind: Kind, text: Column) -> Column:
         score = F.lit(kind.base) + F.when(before.rlike(kind.words), 0.3).otherwise(0.0)
         placed = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         spans = F.when(is_confirmed(kind.name, span["text"]), F.concat(done["spans"], F.array(placed))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct((start + span["length"]).alias("at"), spans.alias("spans"))
 
     placed = F.aggregate(proposed, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), place)["spans"]
     return F.when(text.rlike(kind.hint), F.filter(placed, lambda s: s["score"] >= THRESHOLD)).otherwise(nothing)

@@ -99,6 +99,13 @@ def test_personal_data_against_plain_patterns(spark):
     assert [r.text for r in redact(more).orderBy("doc_id").collect()] == ["IBAN [iban].", "DE88 3704 0044 0532 0130 00", "ssn [ssn]", "part 123-45-6789"]
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Example numbers of the standard, in made-up sentences.
+    texts = ["DE89 3704 0044 0532 0130 00 Bitte", "DE89370400440532013000 BIC COBADEFFXXX", "GB82 WEST 1234 5698 7654 32 12", "AT12 DE89 3704 0044 0532 0130 00 BE68 5390 0754 7034 X", "DE89370400440532013000X"]
+    expected = ["[iban] Bitte", "[iban] BIC COBADEFFXXX", "[iban] 12", "AT12 [iban] [iban] X", texts[-1]]
+    assert [r.text for r in redact(documents(spark, texts)).orderBy("doc_id").collect()] == expected
+
+
 def test_languages_of_held_out_texts(spark, smoke_dir):
     docs = spark.read.parquet(f"{smoke_dir}/documents.parquet")
     model = fit_language_model(docs.where(~is_held_out()))
