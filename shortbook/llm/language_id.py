@@ -88,14 +88,21 @@ class LanguageModel:
         return names, np.array(scores, np.float64)
 
 
+def picked_texts(labelled: DataFrame, sample: int) -> DataFrame:
+    """For each language of (text, lang), the ``sample`` different texts with the least hashes."""
+    hashed = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("pick"))
+    order = Window.partitionBy("lang").orderBy("pick")
+    # Copies are dropped by their hashes, so that only the picked texts are moved.
+    picks = hashed.select("lang", "pick").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).drop("n")
+    return hashed.join(F.broadcast(picks), ["lang", "pick"]).groupBy("lang", "pick").agg(F.min("text").alias("text")).drop("pick")
+
+
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on (text, lang): for each language, on ``sample`` texts picked by a hash of the text.
+    """Fit on (text, lang): for each language, on ``sample`` different texts picked by a hash of the text.
 
     Rows with a null text or language are ignored.
     """
-    order = Window.partitionBy("lang").orderBy("pick")
-    picked = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("pick"))
-    picked = picked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).select("lang", "text")
+    picked = picked_texts(labelled, sample)
 
     def count(table: pa.Table) -> pa.Table:
         counts = np.zeros(len(SIZES) * SLOTS + 1, np.int64)

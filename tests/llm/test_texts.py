@@ -15,7 +15,7 @@ from shortbook.llm import near_duplicates as near_duplicates_module
 from shortbook.llm import separator_counts, token_files
 from shortbook.llm.decontamination import find_contamination, remove_passages
 from shortbook.llm.encoding import TextEncoder
-from shortbook.llm.language_id import fit_language_model, identify_languages, is_held_out
+from shortbook.llm.language_id import fit_language_model, identify_languages, is_held_out, picked_texts
 from shortbook.llm.mixing import mix_sources, mixed_documents
 from shortbook.llm.near_duplicates import near_duplicates
 from shortbook.llm.personal_data import find_personal_data, redact
@@ -106,6 +106,13 @@ def test_ibans_end_where_their_country_says(spark):
     assert [r.text for r in redact(documents(spark, texts)).orderBy("doc_id").collect()] == expected
 
 
+def test_copies_take_one_place_among_picked_texts(spark):
+    texts = documents(spark, [f"text {k}" for k in range(60)])
+    first = texts.orderBy(F.xxhash64("text")).limit(1).crossJoin(spark.range(100)).drop("id")
+    picked = [r.text for r in picked_texts(texts.unionByName(first), 50).collect()]
+    assert len(picked) == len(set(picked)) == 50
+
+
 def test_languages_of_held_out_texts(spark, smoke_dir):
     docs = spark.read.parquet(f"{smoke_dir}/documents.parquet")
     model = fit_language_model(docs.where(~is_held_out()))
