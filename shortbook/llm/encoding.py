@@ -1,12 +1,13 @@
-"""Fast, exact encoding of text columns with a byte-level BPE tokenizer file.
+"""Fast, exact encoding of text columns with a BPE tokenizer file.
 
 A byte-level BPE tokenizer cuts texts before it merges bytes. It always cuts
 before a space unless white space stands on both sides of that space, between a
 letter and a following comma or full stop, and around a single line feed
-between other characters. So texts are cut there with Arrow, every distinct
-piece is encoded once with the ``tokenizers`` library, and the ids are put
-together again with numpy. Texts for which this does not hold (white space on
-both sides of a space, special tokens or NUL in the text) are encoded whole.
+between other characters. One that drops white space cuts at all of it. So texts
+are cut there with Arrow, every distinct piece is encoded once with the
+``tokenizers`` library, and the ids are put together again with numpy. Texts for
+which this does not hold (white space on both sides of a space, special tokens or
+NUL in the text) are encoded whole.
 """
 
 from __future__ import annotations
@@ -23,12 +24,19 @@ import pyarrow.compute as pc
 
 SPACES = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 CUTS = ((r"(\pL)([.,])", "\\1\x00\\2"), (rf"([^\x00{SPACES}])\n([^\x00{SPACES}])", "\\1\x00\n\x00\\2"))
-# Distinct pieces remembered by a Python worker, about 150 bytes each.
-REMEMBERED = 500_000
+# Bytes that a Python worker may use to remember distinct pieces, and what each takes besides its text and ids.
+REMEMBERED_BYTES, PIECE_BYTES = 96 << 20, 200
 # Pieces encoded at once: the library's results take far more memory than the ids.
 AT_ONCE = 4096
 
 
+def _drops_spaces(cut: dict) -> bool:
+    """Whether a pre-tokenizer keeps only what a pattern of runs of letters, single digits and runs of other marks finds."""
+    first = (cut.get("pretokenizers") or [{}])[0]
+    pattern = (first.get("pattern") or {}).get("Regex", "")
+    return first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert") and pattern.endswith(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+
 class TextEncoder:
     """Encodes Arrow text columns with the tokenizer of one file.
 
@@ -45,12 +53,15 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         cut = parts.get("pre_tokenizer") or {}
-        self.cuts = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not (cut.get("add_prefix_space") or parts.get("normalizer"))
+        keeps_spaces = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not (cut.get("add_prefix_space") or parts.get("normalizer"))
+        self.cuts = keeps_spaces or _drops_spaces(cut)
         names = "|".join(re.escape(x["content"]) for x in parts["added_tokens"])
-        self.odd = rf"[{SPACES}] [{SPACES}]|\x00" + (f"|{names}" if names else "")
+        # The one letter whose lower case ends in a mark, before which a comma is cut off otherwise.
+        self.odd = "\x00|" + (rf"[{SPACES}] [{SPACES}]" if keeps_spaces else "\u0130") + (f"|{names}" if names else "")
         self.dtype = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the number of ids of each text. Null texts have none."""
@@ -84,14 +95,15 @@ class TextEncoder:
     def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct pieces, one after the other, with each one's start and size."""
         names = pieces.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.held > REMEMBERED_BYTES:
+            self.known, self.held = {}, 0
         known = self.known
         new = [x for x in names if x not in known]
         for first in range(0, len(new), AT_ONCE):
             some = new[first:first + AT_ONCE]
             for name, found in zip(some, self.whole.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 known[name] = array(self.code, found.ids).tobytes()
+                self.held += len(name) + len(known[name]) + PIECE_BYTES
         found = [known[x] for x in names]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
         return np.frombuffer(b"".join(found), self.dtype), np.cumsum(sizes) - sizes, sizes
