@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import merge
-from itertools import accumulate, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -65,22 +65,6 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("\u2581", " ").encode()
 
 
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[str, int, list[int]]:
-    """Groups of tokens between common ends as text, their number, and the linked pairs (a << 16 | b).
-
-    Both lists of ends lead to the same last byte.
-    """
-    groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append(a[i] << 16 | b[j])
-        end_a, end_b = a_ends[i], b_ends[j]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            first_i, first_j = i, j
-    return ";".join(groups), len(groups), links
-
-
 class PairEncoder:
     """Aligned tokens of texts for a byte-level BPE file and a SentencePiece model.
 
@@ -95,7 +79,8 @@ class PairEncoder:
 
         self.a = Tokenizer.from_file(first)
         self.a.encode_special_tokens = True
-        self.a_bytes = byte_level_tokens(self.a.get_vocab())
+        entries = byte_level_tokens(self.a.get_vocab())
+        self.a_bytes = [entries.get(i, b"") for i in range(self.a.get_vocab_size())]
         self.b = SentencePieceProcessor(model_file=second)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         if max(len(pieces), self.a.get_vocab_size()) > 1 << 16:
@@ -103,6 +88,8 @@ class PairEncoder:
         if any("\u2581" in p.lstrip("\u2581") for p in pieces):
             raise ValueError("the second vocabulary has tokens that go on behind a space")
         self.b_bytes = [piece_bytes(p) for p in pieces]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
+        self.names = pa.array([str(i) for i in range(1 << 16)])
         self.known: dict[str, tuple[str, tuple[int, int, int], bytes]] = {}
         self.held = 0
 
@@ -151,19 +138,43 @@ class PairEncoder:
 
     def _aligned(self, texts: list[str]) -> list[tuple[str, tuple[int, int, int], bytes]]:
         """Groups, the numbers of a-tokens, b-tokens and groups, and links; numbers of -1 if the bytes differ."""
-        found = []
-        firsts = self.a.encode_batch_fast([f" {x}" for x in texts], add_special_tokens=False)
-        for text, first, b in zip(texts, firsts, self.b.encode(texts, num_threads=1), strict=True):
-            a, wanted = first.ids, f" {text}".encode()
-            a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-            if not text:
-                found.append(("", (0, 0, 0), b""))
-            elif b"".join(a_parts) != wanted or b"".join(b_parts) != wanted:
-                found.append(("", (-1, -1, -1), b""))
-            else:
-                groups, n, links = align(a, list(accumulate(map(len, a_parts))), b, list(accumulate(map(len, b_parts))))
-                found.append((groups, (len(a), len(b), n), np.array(links, "<u4").tobytes()))
-        return found
+        # Neighbours don't change how a piece is cut, unless white space or its sign stands at their common border.
+        alone = {x for x in texts if not x or x[0].isspace() or x[-1].isspace() or "\u2581" in x}
+        joined = [x for x in texts if x not in alone]
+        together = self._together(joined)
+        if together is None:
+            alone, together = set(texts), []
+        found = dict(zip(joined, together, strict=False)) | {x: (self._together([x]) or [("", (-1, -1, -1), b"")])[0] if x else ("", (0, 0, 0), b"") for x in alone}
+        return [found[x] for x in texts]
+
+    def _together(self, texts: list[str]) -> list[tuple[str, tuple[int, int, int], bytes]] | None:
+        """Align texts joined by spaces; None if their bytes can't be rebuilt from both kinds of tokens."""
+        if not texts:
+            return []
+        joined = " ".join(texts)
+        wanted = f" {joined}".encode()
+        a, b = self.a.encode_batch_fast([f" {joined}"], add_special_tokens=False)[0].ids, self.b.encode(joined)
+        if any(b"".join([names[i] for i in ids]) != wanted for names, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            return None
+        a, b = np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        borders = np.cumsum([len(x.encode()) + 1 for x in texts])
+        # Between neighbouring ends of either kind overlaps one pair of tokens.
+        ends, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        links = (a[np.searchsorted(a_ends, ends)] << 16 | b[np.searchsorted(b_ends, ends)]).astype("<u4")
+
+        # All tokens by group, those of a before those of b, each with the mark that follows it.
+        places = np.concatenate([2 * np.searchsorted(common, a_ends), 2 * np.searchsorted(common, b_ends) + 1])
+        order = np.argsort(places, kind="stable")
+        after = np.where(np.diff(places[order], append=-1) == 0, 0, 2 - places[order] % 2)
+        bounds = [np.concatenate([[0], np.searchsorted(x, borders, "right")]) for x in (a_ends, b_ends, common, ends)]
+        tokens = bounds[0] + bounds[1]
+        after[tokens[1:] - 1] = 3
+        marked = pc.binary_join_element_wise(self.names.take(pa.array(np.concatenate([a, b])[order])), pa.array([",", ";", "|", ""]).take(pa.array(after)), "")
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(tokens, pa.int32()), marked), "").to_pylist()
+        numbers = zip(*(np.diff(x).tolist() for x in bounds[:3]), strict=True)
+        cuts = bounds[3].tolist()
+        return [(text, own, links[i:j].tobytes()) for text, own, i, j in zip(groups, numbers, cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
