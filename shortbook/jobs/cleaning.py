@@ -17,6 +17,7 @@ from shortbook.functions.text import fold_ascii
 from shortbook.jobs.inputs import Inputs
 from shortbook.operators import holders as H
 from shortbook.operators import records as R
+from shortbook.operators.typos import merge_holder_typos as merge_typos
 from shortbook.sources import disclosures as D
 
 
@@ -75,6 +76,11 @@ def canonicalize_by_prefix(spark: SparkSession, folder: str, start=START, end=EN
     return H.canonicalize_by_prefix(spellings(spark, folder, start, end))
 
 
+def merge_holder_typos(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
+    """Groups of holder names that differ by single typing errors, named after the most frequent one."""
+    return merge_typos(count_holder_spellings(spark, folder, start, end))
+
+
 def canonical_holder_map(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """Every spelling of the load with its canonical name and the rule that chose it."""
     return H.canonical_holder_map(spellings(spark, folder, start, end))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shortbook.config import END, INITIAL_END, LOAD_TIME, START, UPDATE_LOAD_TIME, as_date, as_timestamp, materialize, new_work_dir
 from shortbook.jobs.cleaning import cleaned_records
 from shortbook.jobs.inputs import Inputs
+from shortbook.operators import holders as H
 from shortbook.operators import positions as P
 from shortbook.operators import records as R
 from shortbook.plans import loads as LD
@@ -87,10 +88,59 @@ def monthly_update_chain(spark: SparkSession, folder: str, year: int = 2026) ->
     for month in range(1, 13):
         nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
         end = nxt - dt.timedelta(days=1)
-        LD.incremental_load(store, inp, end, dt.datetime(nxt.year, nxt.month, nxt.day))
+        moment = dt.datetime(nxt.year, nxt.month, nxt.day)
+        LD.incremental_load(store, inp, end, moment, fetched_before=moment if month < 12 else None)
     return store.read("positions")
 
 
+def updated_store(spark: SparkSession, folder: str) -> Store:
+    """A store after a first load to 2025-12-31 and an update to 2026-12-31; built once per session and folder."""
+    key = (id(spark), folder, "updated")
+    if key not in _STORES:
+        store, inp = fresh_store(spark, "updated-store"), Inputs(spark, folder)
+        LD.initial_load(store, inp, START, INITIAL_END, LOAD_TIME)
+        LD.incremental_load(store, inp, END, UPDATE_LOAD_TIME)
+        _STORES[key] = store
+    return _STORES[key]
+
+
+def quarantine_update_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row downloaded since the first load that the update could not load, with the reason."""
+    store = updated_store(spark, folder)
+    return store.read_load("quarantine", store.last_load()["load_start"])
+
+
+def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What the cleaning of a first load and of an update changed: repaired positions and renamed holders."""
+    return updated_store(spark, folder).read("audit")
+
+
+def absorb_late_disclosures(spark: SparkSession, folder: str, fetched_before=dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Load what was downloaded by 2026, then absorb all later downloads, however old their days; returns the positions."""
+    inp, moment = Inputs(spark, folder), as_timestamp(fetched_before)
+    early = Inputs(spark, folder, inp.raw.where(F.col("fetched_at") < F.lit(moment)))
+    store = fresh_store(spark, "absorbing-store")
+    LD.initial_load(store, early, START, INITIAL_END, LOAD_TIME, fetched_before=moment)
+    LD.incremental_load(store, inp, END, UPDATE_LOAD_TIME, absorb_late=True)
+    return store.read("positions")
+
+
+def compare_store_with_reload(spark: SparkSession, folder: str, start=START, first_end=INITIAL_END, end=END) -> DataFrame:
+    """Holders that a store grown by an update names differently from a full reload, to decide when to reload."""
+    typed = Inputs(spark, folder).typed
+    early = (F.col("Date") <= F.lit(first_end)).alias("early")
+    rows = materialize(R.prepare_rows(typed, start, end).groupBy("Holder", "ISIN", early).agg(F.count(F.lit(1)).alias("n")), "named-rows")
+    records, spellings = R.clean_records(typed, start, first_end)
+    holders = materialize(R.build_holders(records, LOAD_TIME), "first-holders")
+    unknown = H.find_unknown_holders(rows.where("NOT early"), holders)
+    names = H.canonical_holder_map(spellings).select(F.col("org_name").alias("Holder"), F.col("canonical").alias("stored"), F.lit(True).alias("early"))
+    names = names.unionByName(H.match_holders_to_reference(unknown, holders).select(F.col("org_name").alias("Holder"), F.col("new_name").alias("stored"), F.lit(False).alias("early")))
+    reload = H.canonical_holder_map(H.count_spellings(rows, weight="n")).select(F.col("org_name").alias("Holder"), F.col("canonical").alias("reload_name"))
+    named = rows.join(names, ["Holder", "early"], "left").join(reload, "Holder").withColumn("stored_name", F.coalesce("stored", "Holder"))
+    return named.where("stored_name != reload_name").groupBy("stored_name", "reload_name").agg(
+        F.sum("n").cast("bigint").alias("n_rows"), F.count_distinct("ISIN").alias("n_isins"))
+
+
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Where the first-load store ends, per panel table, and the day an update starts."""
     return LD.high_water_marks(initial_store(spark, folder))
@@ -182,7 +232,7 @@ def load_csv_history(
     first_load, update_load = as_timestamp(first_load), as_timestamp(update_load)
     early, later = raw.where(F.col("fetched_at") < F.lit(first_load)), raw.where(F.col("fetched_at") >= F.lit(first_load))
     store = fresh_store(spark, "csv-history")
-    LD.initial_load(store, Inputs(spark, folder, early), start, first_end, first_load, DS.outside_range(early, as_date(start), as_date(first_end)))
+    LD.initial_load(store, Inputs(spark, folder, early), start, first_end, first_load, DS.outside_range(early, as_date(start), as_date(first_end)), first_load)
     unused = DS.quarantine(later).unionByName(DS.outside_range(later, as_date(first_end) + dt.timedelta(days=1), as_date(end)))
     LD.incremental_load(store, Inputs(spark, folder, later), end, update_load, set_aside=unused)
     return store.read("records")

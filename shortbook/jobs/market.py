@@ -204,7 +204,7 @@ def short_squeeze_screen(
     stocks = _numbered_stocks(c.stocks(), c.calendar)
     past = stocks.select("Ticker", (F.col("day_no") + lookback).alias("day_no"), F.col("Adj_close").alias("_past"))
     rise = stocks.join(past, ["Ticker", "day_no"], "left").select(
-        "Ticker", "Date", (F.col("Adj_close") / F.col("_past") - 1).alias("rise_20")
+        "Ticker", "Date", (F.try_divide("Adj_close", "_past") - 1).alias("rise_20")
     )
     sip = with_prices(_short_interest(spark, folder, start, end, c.priced()).where(F.col("total_position") >= min_total), c.issuers, c.stocks())
     return sip.join(rise, ["Ticker", "Date"]).where(F.col("rise_20") >= min_rise).select(
@@ -239,7 +239,7 @@ def change_event_returns(spark: SparkSession, folder: str, start=START, end=END,
     joined = aligned.join(base, ["Ticker", "day_no"], "left").join(target, ["Ticker", "day_no"], "left")
     return joined.select(
         "Holder", "ISIN", "Date", "event", "Ticker",
-        F.when(F.col("_base").isNotNull(), F.col("_target") / F.col("_base") - 1).alias("ret_20"),
+        (F.try_divide("_target", "_base") - 1).alias("ret_20"),
     )
 
 

@@ -12,21 +12,14 @@ from pyspark.sql import functions as F
 
 from shortbook.config import EXCHANGE_CODE, SECURITY_TYPE, SYMBOL_SUFFIX, as_timestamp
 from shortbook.functions.ids import assign_dense_ids
-from shortbook.sources.mapping import latest_lookups
+from shortbook.sources.mapping import latest_lookups, listing_on_venue
 
 ISSUER_COLUMNS = ["ID_issuer", "ISIN", "Ticker", "Name", "Update_time"]
 
 
 def venue_listings(responses: DataFrame, exchange: str = EXCHANGE_CODE, security_type: str = SECURITY_TYPE) -> DataFrame:
     """Per looked-up ISIN: the ticker and name of the first matching listing of its latest lookup."""
-    latest = latest_lookups(responses)
-    match = F.get(
-        F.filter(
-            F.coalesce(F.col("data"), F.array()),
-            lambda x: (x["exch_code"] == F.lit(exchange)) & (x["security_type"] == F.lit(security_type)),
-        ),
-        0,
-    )
+    latest, match = latest_lookups(responses), listing_on_venue(exchange, security_type)
     return latest.select(
         F.col("isin").alias("ISIN"), match["ticker"].alias("Ticker"), match["name"].alias("Name")
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortbook.sources.mapping import distinct_lookups, listing_on_venue
 from shortbook.sources.market import STOCK_COLUMNS
 
 OHLCV = ["High", "Low", "Open", "Close", "Volume"]
@@ -126,9 +127,9 @@ def stale_listings(stocks: DataFrame, calendar: DataFrame, max_gap: int = 10) ->
 
 
 def daily_returns(stocks: DataFrame) -> DataFrame:
-    """Ticker, Date, Adj_close and the return against the ticker's previous row."""
+    """Ticker, Date, Adj_close and the return against the ticker's previous row; null after a price of 0."""
     w = Window.partitionBy("Ticker").orderBy("Date")
-    return stocks.select("Ticker", "Date", "Adj_close", (F.col("Adj_close") / F.lag("Adj_close").over(w) - 1).alias("ret"))
+    return stocks.select("Ticker", "Date", "Adj_close", (F.try_divide("Adj_close", F.lag("Adj_close").over(w)) - 1).alias("ret"))
 
 
 def rolling_volatility(returns: DataFrame, window: int = 20) -> DataFrame:
@@ -141,7 +142,7 @@ def rolling_volatility(returns: DataFrame, window: int = 20) -> DataFrame:
 def market_returns(markets: DataFrame) -> DataFrame:
     """Index return per trading day (one row per day, so a global window is small)."""
     w = Window.orderBy("Date")
-    return markets.select("Date", (F.col("Adj_close") / F.lag("Adj_close").over(w) - 1).alias("market_ret"))
+    return markets.select("Date", (F.try_divide("Adj_close", F.lag("Adj_close").over(w)) - 1).alias("market_ret"))
 
 
 def market_relative_returns(returns: DataFrame, markets: DataFrame) -> DataFrame:
@@ -160,3 +161,38 @@ def stock_bar_violations(rows: DataFrame) -> DataFrame:
     dup = per.where(F.col("_n") > 1).select(F.lit("duplicate_key").alias("rule"), "Ticker", "Date", F.col("_n").cast("bigint").alias("n_rows"))
     nul = per.where(F.col("_null") > 0).select(F.lit("null_adj_close").alias("rule"), "Ticker", "Date", F.col("_null").cast("bigint").alias("n_rows"))
     return dup.unionByName(nul)
+
+
+def ticker_changes(isins: DataFrame, responses: DataFrame, start) -> DataFrame:
+    """From which day on which ticker holds for an ISIN: ISIN, Date, Ticker.
+
+    Every lookup that finds a listing on the venue counts from its day (UTC),
+    the latest one if there are several; the first holds from ``start`` on.
+    """
+    lookups = distinct_lookups(responses).join(isins.select(F.col("ISIN").alias("isin")).distinct(), "isin", "left_semi")
+    found = lookups.select(F.col("isin").alias("ISIN"), "requested_at", listing_on_venue()["ticker"].alias("Ticker")).where("Ticker IS NOT NULL")
+    by_day = found.groupBy("ISIN", F.to_date("requested_at").alias("Date")).agg(F.max_by("Ticker", "requested_at").alias("Ticker"))
+    first = F.row_number().over(Window.partitionBy("ISIN").orderBy("Date")) == 1
+    return by_day.select("ISIN", F.when(first, F.least(F.lit(start), "Date")).otherwise(F.col("Date")).alias("Date"), "Ticker")
+
+
+def isin_price_history(changes: DataFrame, prices: DataFrame, calendar: DataFrame, end) -> DataFrame:
+    """One price series per ISIN across its ticker changes: ISIN, Date, Ticker, Adj_close, carried.
+
+    Each bar joins the ISINs for which its ticker holds that day. Bars and
+    ticker changes are then events of one series, and every event lasts until
+    the next one, so neither prices nor tickers are joined day by day.
+    """
+    by_day = Window.partitionBy("ISIN").orderBy("Date")
+    periods = changes.select("ISIN", "Ticker", F.col("Date").alias("since"), F.lead("Date").over(by_day).alias("until"))
+    bars = prices.where("Adj_close IS NOT NULL").join(F.broadcast(calendar.select("Date")), "Date").select("Ticker", "Date", "Adj_close")
+    priced = bars.join(periods, "Ticker").where("Date >= since AND (until IS NULL OR Date < until)").select("ISIN", "Date", "Adj_close")
+    events = priced.unionByName(changes, allowMissingColumns=True)
+    events = events.groupBy("ISIN", "Date").agg(F.max("Adj_close").alias("price"), F.max("Ticker").alias("ticker"))
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    events = events.select(
+        "ISIN", "price", F.col("Date").alias("since"), F.coalesce(F.date_sub(F.lead("Date").over(by_day), 1), F.lit(end)).alias("last"),
+        F.last("ticker", ignorenulls=True).over(so_far).alias("Ticker"), F.last("price", ignorenulls=True).over(so_far).alias("Adj_close"))
+    days = events.where("Adj_close IS NOT NULL AND since <= last").select("*", F.explode(F.sequence("since", "last")).alias("Date"))
+    carried = F.col("price").isNull() | (F.col("Date") > F.col("since"))
+    return days.join(F.broadcast(calendar.select("Date")), "Date").select("ISIN", "Date", "Ticker", "Adj_close", carried.alias("carried"))

@@ -83,6 +83,16 @@ def daily_statistics_from_changes(changes: DataFrame, end) -> DataFrame:
     return out.where(F.col("num_Holder") > 0)
 
 
+def continued_statistics(panel: DataFrame, since, end) -> DataFrame:
+    """Daily statistics after ``since`` up to ``end``, from the panel rows of that day and what changes later.
+
+    The rows of one day hold the whole state of all series, so no older row
+    is needed; ``panel`` may hold some.
+    """
+    changes = change_days(panel.where(F.col("Date") > F.lit(since))).unionByName(panel.where(F.col("Date") == F.lit(since)))
+    return daily_statistics_from_changes(changes, end).where(F.col("Date") > F.lit(since))
+
+
 def daily_statistics_dense(panel: DataFrame) -> DataFrame:
     """Per day over open positions: distinct holders and ISINs, covers and increases."""
     return (

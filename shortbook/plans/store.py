@@ -2,10 +2,12 @@
 
 Layout under the store root::
 
-    records/ positions/ issuers/ holders/ stocks/ markets/   base tables, partitioned by load_start
-    quarantine/                                              rows set aside, partitioned by load_start
-    sta_records/                                             daily statistics, a whole version per load_start
-    _loads/                                                  one row per committed load
+    _loads/                        one row per committed load, with the marks and highest ids it left
+    <generation>/                  everything since one first load
+        records/ issuers/ holders/ stocks/ markets/   base tables, partitioned by load_start
+        positions/                 the same, and within a load by bucket of series
+        quarantine/ audit/         rows set aside, and what cleaning changed, partitioned by load_start
+        sta_records/               daily statistics, a whole version per load_start
 
 Plain Parquet has no multi-table transactions, so every load writes its
 rows into its own ``load_start`` folder (the day after the previous
@@ -13,7 +15,13 @@ load's end), replacing what was there, and commits by appending a
 row to ``_loads`` only after all tables are written. State is read only
 from committed loads. A load that stopped part-way therefore left nothing
 visible, and running it again recomputes the same rows and overwrites the
-same partitions: no row is duplicated or lost wherever it stopped.
+same partitions: no row is duplicated or lost wherever it stopped. A first load
+writes a generation of its own and switches to it at its commit, so the store
+before it stays readable until then.
+
+A load may also correct history: it writes whole buckets of series anew, and its
+row in ``_loads`` names them; readers then take these buckets from it and later
+loads. The files of all other buckets stay as they are.
 
 Before each write the batch is staged once as Parquet in the store (which
 cuts the lineage, so executor loss during a long load recomputes nothing
@@ -25,13 +33,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shortbook.config import shared_dir
+from shortbook.functions.parse import parse_day
 from shortbook.streaming.tables import path_exists
 
 S, D, TS, DB, L, I = T.StringType(), T.DateType(), T.TimestampType(), T.DoubleType(), T.LongType(), T.IntegerType()
@@ -58,6 +69,8 @@ SCHEMAS = {
                            ("num_Coverring", L, False), ("num_Increase", L, False)),
     "quarantine": _schema(("Positionsinhaber", S, True), ("Emittent", S, True), ("ISIN", S, True), ("Position", S, True),
                           ("Datum", S, True), ("source_file", S, True), ("fetched_at", TS, True), ("reason", S, False)),
+    "audit": _schema(("load_time", TS, False), ("kind", S, False), ("ISIN", S, True), ("Date", D, True),
+                     ("old_position", DB, True), ("new_position", DB, True), ("old_name", S, True), ("new_name", S, True)),
 }
 KEYS = {
     "records": ["ID_record"],
@@ -71,15 +84,32 @@ KEYS = {
 FLAGS = {"positions": ["Covering", "Increase"]}
 BASE_TABLES = ["records", "holders", "issuers", "stocks", "markets", "positions"]
 ALL_TABLES = BASE_TABLES + ["sta_records"]
-LOADS_SCHEMA = _schema(("load_start", D, False), ("start", D, False), ("end", D, False), ("load_time", TS, False))
+SIDE_TABLES = ["quarantine", "audit"]
+# What the load log keeps of a table: the highest value of a column, and under which name.
+HIGHEST = {
+    "records": ("ID_record", "last_record"), "holders": ("ID_holder", "last_holder"), "issuers": ("ID_issuer", "last_issuer"),
+    "positions": ("Date", "positions_mark"), "stocks": ("Date", "stocks_mark"),
+}
+LOADS_SCHEMA = T.StructType(
+    _schema(("load_start", D, False), ("start", D, False), ("end", D, False), ("load_time", TS, False), ("generation", S, False), ("fetched_before", TS, True)).fields
+    + [T.StructField(name, D if column == "Date" else L) for column, name in HIGHEST.values()]
+    + [T.StructField("corrected", T.ArrayType(I))]
+)
+# Buckets that the series of the positions table are dealt into; a correction rewrites whole ones.
+SERIES_BUCKETS = 32
+
+
+def series_bucket() -> Column:
+    """The bucket of a series, from the hash by which Spark deals rows to tasks, so that a task writes few buckets."""
+    return F.pmod(F.hash("Holder", "ISIN"), F.lit(SERIES_BUCKETS))
 
 
 class ConstraintViolation(ValueError):
     """A batch would break a table's key, NOT NULL or flag rules."""
 
 
-def violations(df: DataFrame, table: str) -> tuple[dict[str, int], int]:
-    """Counts of rows breaking each rule of ``table``, and the row count, in one job.
+def violations(df: DataFrame, table: str) -> tuple[dict[str, int], int, object]:
+    """Counts of rows breaking each rule of ``table``, the row count, and the highest value the log keeps, in one job.
 
     Rows are grouped by the table's key (a shuffle the key check needs
     anyway); NOT NULL and 0/1 checks are summed along in the same pass.
@@ -94,11 +124,12 @@ def violations(df: DataFrame, table: str) -> tuple[dict[str, int], int]:
     )
     totals = per_key.agg(
         F.sum("_n").alias("_rows"),
+        F.max(HIGHEST[table][0] if table in HIGHEST else F.lit(None)).alias("_highest"),
         F.count_if(F.col("_n") > 1).alias("duplicate_key") if KEYS.get(table) else F.lit(0).alias("duplicate_key"),
         *[F.sum(name).alias(name) for name in checks],
     ).first().asDict()
-    rows = int(totals.pop("_rows") or 0)
-    return {k: int(v or 0) for k, v in totals.items() if v}, rows
+    rows, highest = int(totals.pop("_rows") or 0), totals.pop("_highest")
+    return {k: int(v or 0) for k, v in totals.items() if v}, rows, highest
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -115,62 +146,92 @@ class Store:
         shared_dir(self.spark)
         self._staged: list[str] = []
         self._last = False
+        self._new: str | None = None  # the generation of a first load under way
+        self._highest: dict[str, object] = {}
 
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+        generation = self._new or (self.last_load() or {}).get("generation") or "new"
+        return f"{self.root.rstrip('/')}/{generation}/{table}"
 
     # Reading.
 
     def loads(self) -> DataFrame:
-        if not path_exists(self.spark, self.path("_loads")):
+        path = f"{self.root.rstrip('/')}/_loads"
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], LOADS_SCHEMA)
-        return self.spark.read.schema(LOADS_SCHEMA).parquet(self.path("_loads"))
+        return self.spark.read.schema(LOADS_SCHEMA).parquet(path)
 
     def last_load(self) -> dict | None:
-        """The latest committed load (start, end, load_start), or None for an empty store.
+        """The latest committed load as a row of the log, or None for an empty store.
 
-        Read once and remembered until this object commits or resets.
+        ``since`` tells for each corrected bucket the load that last wrote it whole.
+        Read once and remembered until this object commits.
         """
         if self._last is False:
-            row = self.loads().orderBy(F.desc("end")).first()
-            self._last = row.asDict() if row else None
+            rows = [r.asDict() for r in self.loads().orderBy("generation", "load_start").collect()]
+            rows = [r for r in rows if r["generation"] == rows[-1]["generation"]]
+            since = {bucket: r["load_start"] for r in rows for bucket in r["corrected"] or []}
+            self._last = rows[-1] | {"since": since} if rows else None
         return self._last
 
     def read(self, table: str) -> DataFrame:
-        """Rows of committed loads only, without the partition column."""
-        schema = SCHEMAS[table]
+        """Rows of committed loads only, without the partition columns."""
         last = self.last_load()
         if last is None:
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(schema.fields + [T.StructField("load_start", D)])
-        df = self.spark.read.schema(full).parquet(self.path(table))
-        # Every load writes all daily statistics anew; the other tables grow by load.
-        committed = F.col("load_start") == F.lit(last["load_start"]) if table == "sta_records" else F.col("load_start") <= F.lit(last["end"])
-        return df.where(committed).drop("load_start")
-
-    def read_through(self, table: str, load_start: dt.date) -> DataFrame:
-        """Rows of all loads up to and including the one starting on ``load_start``."""
-        schema = SCHEMAS[table]
-        full = T.StructType(schema.fields + [T.StructField("load_start", D)])
-        df = self.spark.read.schema(full).parquet(self.path(table))
-        return df.where(F.col("load_start") <= F.lit(load_start)).drop("load_start")
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.read_through(table, last["load_start"])
+
+    def read_load(self, table: str, load_start: dt.date) -> DataFrame:
+        """The rows that one load added to a table."""
+        return self.read_through(table, load_start, first=load_start)
+
+    def read_through(self, table: str, load_start: dt.date, corrected: list[int] | None = None, first: dt.date | None = None) -> DataFrame:
+        """Rows of all loads (from ``first``) up to the one on ``load_start``, which may be under way and have ``corrected`` buckets."""
+        buckets = [T.StructField("bucket", I)] if table == "positions" else []
+        schema = T.StructType([*SCHEMAS[table].fields, T.StructField("load_start", D), *buckets])
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        df = self.spark.read.schema(schema).parquet(self.path(table))
+        if table == "sta_records":  # every load writes all of it anew
+            return df.where(F.col("load_start") == F.lit(load_start)).drop("load_start")
+        df = df.where(F.col("load_start") <= F.lit(load_start))
+        if first:
+            df = df.where(F.col("load_start") >= F.lit(first))
+        since = {} if self._new else (self.last_load() or {}).get("since", {})
+        since = since | dict.fromkeys(corrected or [], load_start)
+        if buckets and since:
+            for day in set(since.values()):
+                own = [bucket for bucket, last in since.items() if last == day]
+                df = df.where(~F.col("bucket").isin(own) | (F.col("load_start") >= F.lit(day)))
+        if table == "quarantine":
+            # Rows dated after a load's end are used by the load that reaches their day.
+            df = df.where((F.col("reason") != "after_end") | (parse_day(F.col("Datum")) > F.lit((self.last_load() or {"end": load_start})["end"])))
+        return df.drop("load_start", "bucket")
 
     def mark(self, table: str):
-        """Latest Date of a panel table among committed loads (None when empty)."""
-        return self.read(table).agg(F.max("Date")).first()[0]
+        """Latest Date of a panel table among committed loads (None when empty), from the load log."""
+        return (self.last_load() or {}).get(HIGHEST[table][1])
 
-    def max_id(self, table: str, column: str) -> int:
-        return int(self.read(table).agg(F.max(column)).first()[0] or 0)
+    def max_id(self, table: str) -> int:
+        """Highest id of a table among committed loads, from the load log."""
+        return (self.last_load() or {}).get(HIGHEST[table][1]) or 0
 
     # Writing.
 
-    def write(self, table: str, df: DataFrame, load_start: dt.date, validate: bool = True, whole: bool = False) -> int:
-        """Checkpoint, validate and write one load's rows of a base table; returns the row count.
-
-        Only the load's own partition is replaced, unless ``whole`` (a first
-        load) replaces the table.
-        """
-        self.write_batch(table, df, load_start, validate, whole)
+    @contextmanager
+    def new_generation(self) -> Iterator[None]:
+        """Write to a generation of its own; it replaces the one before when :meth:`commit` is called."""
+        number = int((self.last_load() or {"generation": "0"})["generation"].split("-")[0]) + 1
+        self._new, self._highest = f"{number:06d}-{uuid.uuid4().hex[:12]}", {}
+        try:
+            self.create()
+            yield
+        finally:
+            self._new = None
+
+    def write(self, table: str, df: DataFrame, load_start: dt.date, validate: bool = True) -> int:
+        """Stage, validate and write one load's rows of a table; returns the row count. Only the load's own partition is replaced."""
+        self.write_batch(table, df, load_start, validate)
         return self.last_count
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
@@ -182,7 +243,7 @@ class Store:
         path = f"{self.root.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(path)
         self._staged.append(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop_staging(self) -> None:
         """Remove the staging folders this store object wrote."""
@@ -193,55 +254,37 @@ class Store:
             jpath.getFileSystem(conf).delete(jpath, True)
         self._staged.clear()
 
-    def write_batch(self, table: str, df: DataFrame, load_start: dt.date, validate: bool = True, whole: bool = False) -> DataFrame:
+    def write_batch(self, table: str, df: DataFrame, load_start: dt.date, validate: bool = True) -> DataFrame:
         """As :meth:`write`, returning the staged batch for further use."""
         batch = self.stage(conform(df, table), table)
-        self.last_count = None
         if validate:
-            bad, self.last_count = violations(batch, table)
+            bad, self.last_count, self._highest[table] = violations(batch, table)
             if bad:
                 raise ConstraintViolation(f"{table}: {bad}")
-        self._write_load(table, batch, load_start, whole)
-        if self.last_count is None:
+        else:
             self.last_count = batch.count()
-        return batch
-
-    def _write_load(self, table: str, batch: DataFrame, load_start: dt.date, whole: bool) -> None:
-        """Write one load's folder; an empty batch too replaces what a stopped load left there."""
-        if whole:
-            rows = batch.withColumn("load_start", F.lit(load_start).cast("date")).write.mode("overwrite")
-            rows.option("partitionOverwriteMode", "static").partitionBy("load_start").parquet(self.path(table))
+        # An empty batch too replaces what a stopped load left there.
+        target = f"{self.path(table)}/load_start={load_start}"
+        if table == "positions":
+            batch.withColumn("bucket", series_bucket()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(target)
         else:
-            batch.write.mode("overwrite").parquet(f"{self.path(table)}/load_start={load_start}")
-
-    def replace(self, table: str, df: DataFrame, load_start: dt.date) -> int:
-        """Validate and write a whole derived table as this load's version; readers see it after the commit."""
-        batch = self.stage(conform(df, table), table)
-        bad, rows = violations(batch, table)
-        if bad:
-            raise ConstraintViolation(f"{table}: {bad}")
-        self._write_load(table, batch, load_start, whole=False)
-        return rows
-
-    def write_quarantine(self, df: DataFrame, load_start: dt.date, whole: bool = False) -> None:
-        self.write("quarantine", df, load_start, validate=False, whole=whole)
-
-    def commit(self, load_start: dt.date, start: dt.date, end: dt.date, load_time: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(load_start, start, end, load_time)], LOADS_SCHEMA)
-        row.write.mode("append").parquet(self.path("_loads"))
-        self._last = False
+            batch.write.mode("overwrite").parquet(target)
+        return batch
 
-    def reset(self) -> None:
-        """Start over: an empty commit log hides every earlier partition."""
-        self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("overwrite").parquet(self.path("_loads"))
-        self._last = False
+    def commit(self, load_start: dt.date, start: dt.date, end: dt.date, load_time: dt.datetime, fetched_before=None, corrected: list[int] | None = None) -> None:
+        """Make a load visible, and log the marks and highest ids that its tables now have."""
+        before = {} if self._new else self.last_load() or {}
+        highest = [max([x for x in (before.get(name), self._highest.get(table)) if x is not None], default=None) for table, (_, name) in HIGHEST.items()]
+        generation = self._new or before["generation"]
+        row = self.spark.createDataFrame([(load_start, start, end, load_time, generation, fetched_before, *highest, corrected)], LOADS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root.rstrip('/')}/_loads")
+        self._last, self._highest = False, {}
 
     def create(self) -> None:
         """Create empty tables, so readers see the schemas before the first load."""
-        for table in ALL_TABLES + ["quarantine"]:
+        for table in ALL_TABLES + SIDE_TABLES:
             full = T.StructType(SCHEMAS[table].fields + [T.StructField("load_start", D)])
             self.spark.createDataFrame([], full).write.mode("ignore").partitionBy("load_start").parquet(self.path(table))
-        self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("ignore").parquet(self.path("_loads"))
 
     def row_counts(self) -> DataFrame:
         rows = [(t, self.read(t).count()) for t in ALL_TABLES]

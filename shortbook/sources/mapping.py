@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortbook.config import EXCHANGE_CODE, SECURITY_TYPE
+
 LISTING_FIELDS = ["listing_id", "ticker", "name", "exch_code", "security_type", "market_sector"]
 
 
@@ -32,6 +34,17 @@ def flatten_mapping_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def listing_on_venue(exchange: str = EXCHANGE_CODE, security_type: str = SECURITY_TYPE) -> Column:
+    """The first listing of a lookup that trades on the venue as this type of security, else NULL."""
+    return F.get(
+        F.filter(
+            F.coalesce(F.col("data"), F.array()),
+            lambda x: (x["exch_code"] == F.lit(exchange)) & (x["security_type"] == F.lit(security_type)),
+        ),
+        0,
+    )
+
+
 def latest_lookups(responses: DataFrame) -> DataFrame:
     """The latest lookup of every ISIN: isin, data, error."""
     return (

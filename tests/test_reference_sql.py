@@ -2,7 +2,7 @@
 
 import pytest
 
-from shortbook.jobs import cleaning, market, panels, quality
+from shortbook.jobs import cleaning, market, panels, quality, studies
 from tests.frames import assert_same, duck
 
 CASES = [
@@ -49,6 +49,8 @@ CASES = [
     ("rolling_volatility", market.rolling_volatility, market.ROLLING_VOLATILITY_SQL),
     ("align_trading_calendar", market.align_trading_calendar, market.ALIGN_TRADING_CALENDAR_SQL),
     ("file_coverage", quality.file_coverage, quality.FILE_COVERAGE_SQL),
+    ("short_interest_backtest", studies.short_interest_backtest, studies.SHORT_INTEREST_BACKTEST_SQL),
+    ("new_short_waves", studies.new_short_waves, studies.NEW_SHORT_WAVES_SQL),
 ]
 
 
