@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortbook.config import materialize
+from shortbook.llm.task_memory import giving_back
 from shortbook.llm.words import text_slices, word_bounds, word_hashes
 
 WINDOW = 10
@@ -210,9 +212,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     none = F.expr("cast(array() as array<bigint>)")
     found = docs.withColumns({"n_words": F.lit(0).cast("long"), "hit_words": none, "items": none})
     schema, columns = found.schema, found.columns
+    shared = None
     for automaton in automata(benchmark):
+        if shared is not None:
+            # A worker holds one automaton at a time, however large the benchmark is.
+            found = materialize(found, "contamination")
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
+        @giving_back
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 n_words, hit_words, items, row = [], [], [], 0
@@ -235,12 +243,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_passages(docs: DataFrame, benchmark: DataFrame, max_coverage: float = 0.5) -> DataFrame:
     """Cut all passages of benchmark items out of the documents' texts.
 
-    A document of whose words more than ``max_coverage`` are hit is dropped.
+    Items without an id count as well. A document of whose words more than ``max_coverage`` are hit is dropped.
     Others keep their columns; ``n_chars``, if there is one, follows the text.
     """
-    found = find_contamination(docs, benchmark).where(F.size("hit_words") <= max_coverage * F.col("n_words"))
-    columns = found.columns
+    named = benchmark.select(F.coalesce("item_id", F.xxhash64("text")).alias("item_id"), "text")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
+    found = find_contamination(rows, named).where(F.size("hit_words") <= max_coverage * F.col("n_words")).select("doc", "text", "hit_words")
 
+    @giving_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -253,10 +263,11 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, max_coverage: float =
                         kept.append(data[at:starts[run[0]]])
                         at = ends[run[-1]]
                     texts[row] = b"".join([*kept, data[at:]]).decode()
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[k] for k, c in enumerate(columns)], names=columns)
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(texts, pa.string())], names=["doc", "text"])
 
-    cleaned = found.mapInArrow(cut, found.schema).drop(*[c for c in ("n_words", "hit_words", "items") if c not in docs.columns])
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
+    cleaned = found.mapInArrow(cut, found.drop("hit_words").schema)
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return cleaned.select(*[(new[c] if c in new else F.col(f"doc.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shortbook.llm.task_memory import giving_back
 from shortbook.llm.words import text_slices
 
 # The sizes of the n-grams in bytes, and the slots that each size is hashed into.
@@ -126,6 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = docs.drop("lang_pred", "score", "ambiguous").schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
     kept = [f.name for f in schema][:-3]
 
+    @giving_back
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores = model.predict(batch["text"])

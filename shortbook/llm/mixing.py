@@ -117,9 +117,10 @@ def _end_time(queued: DataFrame, targets: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``."""
     taken = mix_sources(docs, weights).where("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
-    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.words_here") == F.col("t.size"))
-    repeated = docs.withColumn("words_here", word_count("text")).alias("d").join(taken.alias("t"), same)
-    return repeated.select(*[F.col(f"d.`{c}`") for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("t.copies"))).alias("copy_of_mix")).drop("copy_of_mix")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count("text").alias("size")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.size") == F.col("t.size"))
+    repeated = rows.join(taken.alias("t"), same).select("doc", F.explode(F.sequence(F.lit(1), F.col("t.copies"))))
+    return repeated.select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortbook.config import materialize
-from shortbook.llm.components import connected_components
+from shortbook.llm.task_memory import giving_back
 from shortbook.llm.words import byte_slices, mix, shingle_sets
+from shortbook.operators.components import connected_components
 
 WIDTH = 5
 HASHES = 128
@@ -83,6 +84,7 @@ def signatures(docs: DataFrame, threshold: float, width: int = WIDTH) -> DataFra
     mixers = mix(np.arange(100, 100 + rows, dtype=np.uint64)) | np.uint64(1)
     salts = mix(np.arange(1000, 1000 + bands, dtype=np.uint64))
 
+    @giving_back
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, signed, keys = [], [], [], []
@@ -113,11 +115,13 @@ def confirmed_links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, thresh
     needed = least_matches(threshold)
     percent = round(100 * threshold)
 
+    @giving_back
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u4").reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
             yield batch.select(["a", "b"]).take(pa.array(plausible(one, other, needed)))
 
+    @giving_back
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = zip(batch["set_a"], batch["set_b"], strict=True)
@@ -176,6 +180,7 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame, threshold: float, w
     hubs = buckets.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = materialize(buckets.join(hubs, "bucket"), "near-buckets")
 
+    @giving_back
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):

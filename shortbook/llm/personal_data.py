@@ -9,6 +9,7 @@ number only if the text before it says so.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,11 @@ from pyspark.sql import functions as F
 # Code points before a span that are searched for context words.
 CONTEXT = 40
 THRESHOLD = 0.5
-
+# Long texts are searched in stretches of about so many code points, so that the work grows with
+# the text. A stretch ends behind a line feed, comma or semicolon, or a space behind a small
+# letter: no span of any kind holds these.
+STRETCH = 4000
+STRETCHES = rf"(?s).{{{STRETCH}}}.*?(?:[\n,;]|(?<=[a-z]) |\z)|.+\z"
 
 # Characters of an IBAN, without spaces, by the country code that it starts with.
 IBAN_LENGTHS = {
@@ -93,8 +98,21 @@ def is_confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def spans_of(kind: Kind, text: Column) -> Column:
-    """Array of (kind, start, end, score) of the confirmed spans, in code points, the end exclusive."""
+def stretches(text: Column) -> Column:
+    """A text, cut if it is long: array of (start, before, text), ``before`` being the code points that give context."""
+    cut = F.when(F.length(text) <= 2 * STRETCH, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(STRETCHES), F.lit(0)))
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit([]).cast("array<struct<start:int,before:string,text:string>>").alias("found"))
+
+    def step(done: Column, part: Column) -> Column:
+        own = F.struct(done["at"].alias("start"), done["before"].alias("before"), part.alias("text"))
+        return F.struct((done["at"] + F.length(part)).alias("at"), F.right(part, F.lit(CONTEXT)).alias("before"), F.concat(done["found"], F.array(own)).alias("found"))
+
+    return F.aggregate(cut, first, step)["found"]
+
+
+def spans_of(kind: Kind, stretch: Column) -> Column:
+    """Array of (kind, start, end, score) of the confirmed spans of a stretch, in code points of the text, the end exclusive."""
+    text = stretch["text"]
     nothing = F.lit([]).cast("array<struct<kind:string,start:int,end:int,score:double>>")
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
     matched = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)) if kind.group else found
@@ -104,10 +122,11 @@ def spans_of(kind: Kind, text: Column) -> Column:
 
     def place(done: Column, span: Column) -> Column:
         start = done["at"] + span["gap"]
-        end = start + F.length(span["text"])
-        before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
+        here = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
+        before = F.concat(F.right(stretch["before"], F.greatest(CONTEXT - start, F.lit(0))), here)
         score = F.lit(kind.base) + F.when(before.rlike(kind.words), 0.3).otherwise(0.0)
-        placed = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+        start_in_text = stretch["start"] + start
+        placed = F.struct(F.lit(kind.name).alias("kind"), start_in_text.alias("start"), (start_in_text + F.length(span["text"])).alias("end"), score.alias("score"))
         spans = F.when(is_confirmed(kind.name, span["text"]), F.concat(done["spans"], F.array(placed))).otherwise(done["spans"])
         return F.struct((start + span["length"]).alias("at"), spans.alias("spans"))
 
@@ -118,25 +137,34 @@ def spans_of(kind: Kind, text: Column) -> Column:
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``personal_data``: all spans of a text by kind in the order of KINDS, then by start.
 
-    Null texts count as empty. Spans of different kinds may overlap.
+    Null texts count as empty, and texts of any length are searched whole, in
+    time that grows with their length. Spans of different kinds may overlap. A
+    column that already has this name is replaced.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn("personal_data", F.concat(*[spans_of(kind, whole) for kind in KINDS]))
+    cut = docs.select(F.struct("*").alias("doc"), stretches(F.coalesce(F.col(text), F.lit(""))).alias("cut"))
+    found = F.concat(*[F.flatten(F.transform("cut", partial(spans_of, kind))) for kind in KINDS])
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c != "personal_data"]
+    return cut.select(*kept, found.alias("personal_data"))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace every span found in ``text`` by its kind in square brackets."""
-    order = F.array_sort(F.transform("personal_data", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, s: Column) -> Column:
-        kept = F.substr(F.col(text), done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), F.concat(done["text"], kept, F.lit("["), s["kind"], F.lit("]")).alias("text"))).otherwise(
-            F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text")))
-
-    done = F.aggregate(order, start, step)
-    redacted = F.concat(done["text"], F.substr(F.col(text), done["at"] + 1))
-    return find_personal_data(docs, text).withColumn(text, F.when(F.size("personal_data") > 0, redacted).otherwise(F.col(text))).drop("personal_data")
+    """Replace every span found in ``text`` by its kind in square brackets; all columns are kept."""
+
+    def redacted(c: Column) -> Column:
+        spans = F.concat(*[spans_of(kind, c) for kind in KINDS])
+        order = F.array_sort(F.transform(spans, lambda s: F.struct((s["start"] - c["start"]).alias("start"), (s["end"] - c["start"]).alias("end"), s["kind"].alias("kind"))))
+
+        def step(done: Column, s: Column) -> Column:
+            kept = F.substr(c["text"], done["at"] + 1, s["start"] - done["at"])
+            return F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), F.concat(done["text"], kept, F.lit("["), s["kind"], F.lit("]")).alias("text"))).otherwise(
+                F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text")))
+
+        done = F.aggregate(order, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, lambda d: F.concat(d["text"], F.substr(c["text"], d["at"] + 1)))
+        return done
+
+    cut = docs.select(F.struct("*").alias("doc"), stretches(F.col(text)).alias("cut"))
+    new = F.array_join(F.transform("cut", redacted), "")
+    return cut.select(*[new.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from shortbook.config import new_work_dir
 from shortbook.llm.encoding import text_encoder
 from shortbook.llm.shared_files import open_file, open_new
+from shortbook.llm.task_memory import giving_back
 from shortbook.llm.words import byte_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -80,6 +81,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     """
     tokenizer = tokenizer or default_tokenizer()
 
+    @giving_back
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = text_encoder(tokenizer), TaskContext.get().partitionId()
         uri, file, offset, start = "", None, 0, 0
@@ -105,8 +107,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         finally:
             if file is not None:
                 file.close()
-            # The worker lives on and may serve tasks of other jobs.
-            pa.default_memory_pool().release_unused()
 
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     path = f"{folder.rstrip('/')}/index"

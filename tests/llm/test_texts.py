@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shortbook.config import new_work_dir
 from shortbook.llm import near_duplicates as near_duplicates_module
-from shortbook.llm import separator_counts, token_files
+from shortbook.llm import personal_data, separator_counts, token_files
 from shortbook.llm.decontamination import find_contamination, remove_passages
 from shortbook.llm.encoding import TextEncoder
 from shortbook.llm.language_id import fit_language_model, identify_languages, is_held_out, picked_texts
@@ -99,6 +100,27 @@ def test_personal_data_against_plain_patterns(spark):
     assert [r.text for r in redact(more).orderBy("doc_id").collect()] == ["IBAN [iban].", "DE88 3704 0044 0532 0130 00", "ssn [ssn]", "part 123-45-6789"]
 
 
+def test_long_texts_are_searched_like_short_ones_in_linear_time(spark):
+    # Invented addresses and numbers; the card number is a well-known test number.
+    rng = random.Random(6)
+    parts = ["a.b@c.de", "10.0.0.1", "4111 1111 1111 1111", "+49 30 1234567", "ssn 123-45-6789", "Ümlaut", "word", "12 34", "X9"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", " ", ", ", "\n", "; "]) for _ in range(n)) for n in (900, 1500, 3000)]
+    long = find_personal_data(documents(spark, texts)).collect()
+    patterns = {k.name: k.pattern for k in personal_data.KINDS if k.name in ("email", "ip", "ssn")}
+    for row in long:
+        for kind, pattern in patterns.items():
+            expected = [(m.start(), m.end()) for m in re.finditer(pattern.replace("(?:(?<![A-Za-z0-9._%+-])|\\G)", "").replace("(?:(?<![0-9])|\\G)", ""), row.text)]
+            found = [(s.start, s.end) for s in row.personal_data if s.kind == kind]
+            assert found == [x for x in expected if kind != "ssn" or "ssn" in row.text[max(0, x[0] - 40):x[0]]]
+    assert [len(r.text) for r in redact(documents(spark, ["a@b.cd " * 3000, None])).orderBy("doc_id").collect() if r.text] == [3000 * 8]
+    seconds = []
+    for n in (32_000, 64_000):
+        start = time.monotonic()
+        assert find_personal_data(documents(spark, ["ab@c.de " * n])).select(F.size("personal_data")).first()[0] == n
+        seconds.append(time.monotonic() - start)
+    assert seconds[1] < 3 * seconds[0] + 2
+
+
 def test_ibans_end_where_their_country_says(spark):
     # Example numbers of the standard, in made-up sentences.
     texts = ["DE89 3704 0044 0532 0130 00 Bitte", "DE89370400440532013000 BIC COBADEFFXXX", "GB82 WEST 1234 5698 7654 32 12", "AT12 DE89 3704 0044 0532 0130 00 BE68 5390 0754 7034 X", "DE89370400440532013000X"]
