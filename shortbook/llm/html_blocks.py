@@ -77,7 +77,7 @@ class BlockParser(HTMLParser):
                 attrs = dict(attrs)
                 names = _NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}".lower())
                 main = attrs["data-main"] == "1" if "data-main" in attrs else bool(self.open and self.open[-1].is_main)
-                element = Element(tag, (f"<{tag}>", *names[:12]), main, tag in SILENT or bool(self.open and self.open[-1].silent))
+                element = Element(tag, (f"<{tag}>", *names), main, tag in SILENT or bool(self.open and self.open[-1].silent))
                 self.places.setdefault(tag, []).append(len(self.open))
                 self.open.append(element)
                 for name in element.names:

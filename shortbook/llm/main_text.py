@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shortbook.llm.html_blocks import Block, made_up_page, page_blocks
+from shortbook.llm.task_memory import giving_back
+from shortbook.llm.words import byte_slices
 
 PATH_SLOTS, WORD_SLOTS = 1024, 128
-# Words of a block that are hashed, from both of its ends; its length is a feature of its own.
+# Words at both ends of a block have slots of their own; all words together share further ones by their frequency.
 EDGE_WORDS = 6
 HIDDEN = 16
 TRAINING_PAGES, EPOCHS, BATCH, RATE, HIDDEN_NAMES = 2000, 7, 30, 0.01, 0.03
-PAGES_AT_ONCE = 256
+# Blocks, padding included, that are labelled at once, and characters of pages that are cut into blocks at once.
+BLOCKS_AT_ONCE, CHARS_AT_ONCE = 1 << 14, 1 << 22
 
 
 @lru_cache(maxsize=100_000)
@@ -37,16 +41,18 @@ def _path_slots(path: tuple[str, ...]) -> tuple[int, ...]:
     return tuple(_slot(name, PATH_SLOTS) for name in path)
 
 
-def features(block: Block) -> list[int]:
-    """The slots that are set for a block: path, words, and steps of its length and share of links."""
-    text, at = block.text, PATH_SLOTS
-    words = [*text[:80].split(" ")[:EDGE_WORDS], *text[-80:].split(" ")[-EDGE_WORDS:]]
-    found = {at + _slot(word.lower(), WORD_SLOTS) for word in words}
+def features(block: Block) -> list[tuple[int, float]]:
+    """Slots and their values for a block: path, words, and steps of its length and share of links."""
+    words, at = [_slot(word, WORD_SLOTS) for word in block.text.lower().split(" ")], PATH_SLOTS
+    found = {at + slot: 1.0 for slot in (*words[:EDGE_WORDS], *words[-EDGE_WORDS:])}
     at += WORD_SLOTS
-    return [*_path_slots(block.path), *found, at + min(11, len(text).bit_length()), at + 12 + int(3 * block.linked)]
+    shares = {at + slot: n / len(words) for slot, n in Counter(words).items()}
+    at += WORD_SLOTS
+    found |= dict.fromkeys(_path_slots(block.path), 1.0)
+    return [*found.items(), *shares.items(), (at + min(11, len(block.text).bit_length()), 1.0), (at + 12 + int(3 * block.linked), 1.0)]
 
 
-SLOTS = PATH_SLOTS + WORD_SLOTS + 16
+SLOTS = PATH_SLOTS + 2 * WORD_SLOTS + 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -65,8 +71,8 @@ class BlockLabeller:
             start[HIDDEN:2 * HIDDEN] = 1  # forget gates start open
             self.weights |= {f"in_{side}": normal(SLOTS, 4 * HIDDEN, scale=0.1), f"back_{side}": normal(HIDDEN, 4 * HIDDEN), f"start_{side}": start}
 
-    def _run(self, side: str, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states in one direction; steps beyond a page's end leave the state at zero."""
+    def _run(self, side: str, inputs: np.ndarray, mask: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
+        """Hidden states in one direction; steps beyond a page's end leave the state at zero. Only learning needs to ``keep`` a trace."""
         n, pages, _ = inputs.shape
         h = c = np.zeros((pages, HIDDEN), np.float32)
         states, trace = np.zeros((n, pages, HIDDEN), np.float32), [None] * n
@@ -78,41 +84,46 @@ class BlockLabeller:
             c = (f * c + i * g) * mask[t, :, None]
             squashed = np.tanh(c)
             h = o * squashed
-            states[t], trace[t] = h, (i, f, o, g, c_before, h_before, squashed)
+            states[t] = h
+            if keep:
+                trace[t] = (i, f, o, g, c_before, h_before, squashed)
         return states, trace
 
-    def _forward(self, pages: list[list[list[int]]]):
+    def _forward(self, pages: list[list[list[tuple[int, float]]]], keep: bool = False):
         n = max(map(len, pages))
         mask = np.zeros((n, len(pages)), np.float32)
         where = np.array([(t, p) for p, page in enumerate(pages) for t in range(len(page))]).T
         mask[*where] = 1
-        slots = np.fromiter((s for page in pages for block in page for s in block), np.int64)
+        slots, values = (np.array(x) for x in zip(*(s for page in pages for block in page for s in block), strict=True))
+        values = values.astype(np.float32)[:, None]
         sizes = np.fromiter((len(block) for page in pages for block in page), np.int64)
         starts = np.cumsum(sizes) - sizes
         states, traces = [], []
         for side in "fb":
             inputs = np.zeros((n, len(pages), 4 * HIDDEN), np.float32)
-            inputs[*where] = np.add.reduceat(self.weights[f"in_{side}"][slots], starts, axis=0) + self.weights[f"start_{side}"]
-            state, trace = self._run(side, inputs, mask)
+            inputs[*where] = np.add.reduceat(self.weights[f"in_{side}"][slots] * values, starts, axis=0) + self.weights[f"start_{side}"]
+            state, trace = self._run(side, inputs, mask, keep)
             states.append(state)
             traces.append(trace)
         both = np.concatenate(states, axis=2)
-        return _sigmoid(both @ self.weights["out"] + self.weights["bias"]), both, traces, mask, where, slots, sizes
+        return _sigmoid(both @ self.weights["out"] + self.weights["bias"]), both, traces, mask, where, slots, values, sizes
 
-    def predict(self, pages: list[list[list[int]]]) -> list[np.ndarray]:
+    def predict(self, pages: list[list[list[tuple[int, float]]]]) -> list[np.ndarray]:
         """The probability of every block to be main text, for pages of block features."""
         found: list[np.ndarray] = [np.zeros(0, np.float32)] * len(pages)
-        order = sorted((k for k, page in enumerate(pages) if page), key=lambda k: len(pages[k]))
-        for first in range(0, len(order), PAGES_AT_ONCE):
-            some = order[first:first + PAGES_AT_ONCE]
+        order = sorted((k for k, page in enumerate(pages) if page), key=lambda k: -len(pages[k]))
+        while order:
+            # The first page is the longest, so all others are padded to it; a very long one runs alone.
+            some = order[:max(1, BLOCKS_AT_ONCE // len(pages[order[0]]))]
+            order = order[len(some):]
             chance = self._forward([pages[k] for k in some])[0]
             for column, k in enumerate(some):
-                found[k] = chance[:len(pages[k]), column]
+                found[k] = chance[:len(pages[k]), column].copy()
         return found
 
-    def gradients(self, pages: list[list[list[int]]], labels: list[list[bool]]) -> dict[str, np.ndarray]:
+    def gradients(self, pages: list[list[list[tuple[int, float]]]], labels: list[list[bool]]) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss, by going back through all steps."""
-        chance, both, traces, mask, where, slots, sizes = self._forward(pages)
+        chance, both, traces, mask, where, slots, values, sizes = self._forward(pages, keep=True)
         truth = np.zeros_like(mask)
         truth[*where] = [x for page in labels for x in page]
         error = (chance - truth) * mask / mask.sum()
@@ -134,7 +145,7 @@ class BlockLabeller:
             into = np.zeros_like(self.weights[f"in_{side}"])
             order = np.argsort(slots, kind="stable")
             found, starts = np.unique(slots[order], return_index=True)
-            into[found] = np.add.reduceat(np.repeat(each, sizes, axis=0)[order], starts, axis=0)
+            into[found] = np.add.reduceat((np.repeat(each, sizes, axis=0) * values)[order], starts, axis=0)
             grads |= {f"in_{side}": into, f"back_{side}": back, f"start_{side}": each.sum(axis=0)}
         return grads
 
@@ -154,7 +165,7 @@ def trained_labeller(seed: int = 5, n_pages: int = TRAINING_PAGES) -> BlockLabel
         rng.shuffle(pages)
         for first in range(0, n_pages, BATCH):
             some = pages[first:first + BATCH]
-            shown = [[[s for s in slots if s >= PATH_SLOTS or rng.random() > HIDDEN_NAMES] for slots, _ in page] for page in some]
+            shown = [[[s for s in slots if s[0] >= PATH_SLOTS or rng.random() > HIDDEN_NAMES] for slots, _ in page] for page in some]
             step += 1
             for k, grad in model.gradients(shown, [[is_main for _, is_main in page] for page in some]).items():
                 means[k] += 0.1 * (grad - means[k])
@@ -172,10 +183,10 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller | None = None) -> D
     """
     model = model or trained_labeller()
 
+    @giving_back
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 4 * PAGES_AT_ONCE):
-                part = batch.slice(first, 4 * PAGES_AT_ONCE)
+            for part in byte_slices(batch, "html", CHARS_AT_ONCE):
                 blocks = [page_blocks(html.as_py()) for html in part["html"]]
                 chances = model.predict([[features(block) for block in page] for page in blocks])
                 texts = ["\n".join(block.text for block, chance in zip(page, own, strict=True) if chance >= 0.5) for page, own in zip(blocks, chances, strict=True)]

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -31,6 +32,25 @@ def test_main_text_of_a_page(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("A & B\nFirst bold line.\nSecond <one>.", 36), ("", 0), ("", 0)]
 
 
+def test_every_word_and_class_of_a_block_counts():
+    words = [f"w{k}" for k in range(60)]
+    names = " ".join(f"c{chr(97 + k)}" for k in range(20))
+    block = lambda words: page_blocks(f'<div class="{names} advert"><p>{" ".join(words)}')[0]
+    assert "advert" in block(words).path
+    assert features(block(words)) != features(block([*words[:30], "subscribe", *words[31:]]))
+
+
+def test_a_page_with_a_long_table_takes_bounded_memory():
+    page = "<nav><a href=x>Menu</a></nav><article><p>The text of an article.</p><table>" + "<tr><td>a cell of the table</td></tr>" * 50_000 + "</table></article>"
+    blocks, model = page_blocks(page), trained_labeller()
+    pages = [[features(b) for b in blocks], *([features(b) for b in blocks[:9]] for _ in range(300))]
+    tracemalloc.start()
+    found = model.predict(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6 and (found[0][1:] >= 0.5).all() and found[0][0] < 0.5
+
+
 def test_elements_without_end_tags_silence_no_text_after_them():
     texts = lambda html: [block.text for block in page_blocks(html)]
     assert texts("<html><head><title>T</title><meta charset=utf-8><body><p>One<p>Two</body>") == ["One", "Two"]
