@@ -54,7 +54,9 @@ class TextEncoder:
             parts = json.load(file)
         cut = parts.get("pre_tokenizer") or {}
         keeps_spaces = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not (cut.get("add_prefix_space") or parts.get("normalizer"))
-        self.cuts = keeps_spaces or _drops_spaces(cut)
+        self.drops_spaces = _drops_spaces(cut)
+        self.lowers = any(x.get("type") == "Lowercase" for x in (parts.get("normalizer") or {}).get("normalizers", []))
+        self.cuts = keeps_spaces or self.drops_spaces
         names = "|".join(re.escape(x["content"]) for x in parts["added_tokens"])
         # The one letter whose lower case ends in a mark, before which a comma is cut off otherwise.
         self.odd = "\x00|" + (rf"[{SPACES}] [{SPACES}]" if keeps_spaces else "\u0130") + (f"|{names}" if names else "")
@@ -67,7 +69,10 @@ class TextEncoder:
         """All ids of the texts in order, and the number of ids of each text. Null texts have none."""
         texts = texts.cast(pa.large_string()).fill_null("")
         odd = pc.match_substring_regex(texts, self.odd) if self.cuts else pa.array([True] * len(texts), pa.bool_())
-        cut = pc.replace_substring(pc.if_else(odd, "", texts), " ", "\x00 ")
+        cut = pc.if_else(odd, "", texts)
+        if self.lowers:  # so that fewer pieces are distinct
+            cut = pc.ascii_lower(cut)
+        cut = pc.replace_substring(cut, " ", "\x00" if self.drops_spaces else "\x00 ")
         for pattern, marked in CUTS:
             cut = pc.replace_substring_regex(cut, pattern, marked)
         pieces = pc.split_pattern(cut, "\x00")
