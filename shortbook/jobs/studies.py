@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortbook.config import END, LOAD_TIME, START
 from shortbook.jobs.cleaning import cleaned_records
 from shortbook.jobs.inputs import Inputs
-from shortbook.jobs.market import PriceContext, load_isins
-from shortbook.jobs.market import BUILD_ISSUERS_SQL, STOCKS_PANEL_SQL, TRADING_CALENDAR_SQL
+from shortbook.jobs.market import BUILD_ISSUERS_SQL, STOCKS_PANEL_SQL, TRADING_CALENDAR_SQL, PriceContext, load_isins
 from shortbook.jobs.panels import POSITION_SPELLS_SQL, POSITIONS_PANEL_SQL, SHORT_INTEREST_DAILY_SQL
 from shortbook.operators import prices as PR
+from shortbook.operators import revisions as RV
 from shortbook.operators import studies as ST
 from shortbook.sources import market as M
 
@@ -35,6 +36,13 @@ def isin_price_history(spark: SparkSession, folder: str, start=START, end=END) -
     return PR.isin_price_history(changes, M.read_price_bars(inp.bars, start, end), M.trading_calendar(inp.index, start, end), end)
 
 
+def short_interest_revisions(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
+    """What was known about each stock's short interest at every past download, so that studies use no later knowledge."""
+    inp = Inputs(spark, folder)
+    moments = inp.raw.select(F.col("fetched_at").alias("known")).distinct()
+    return RV.short_interest_revisions(RV.known_records(inp.typed, start, end), moments, start, end)
+
+
 SHORT_INTEREST_BACKTEST_SQL = f"""
 WITH days AS (SELECT max(Date) AS Date FROM ({TRADING_CALENDAR_SQL}) GROUP BY date_trunc('month', Date)),
 prices AS (

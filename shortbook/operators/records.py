@@ -28,8 +28,11 @@ RECORD_COLUMNS = ["ID_record", "Holder", "Issuer", "ISIN", "Position", "Date", "
 HOLDER_COLUMNS = ["ID_holder", "org_name", "clr_name", "cut_name", "Update_time"]
 
 
-def prepare_rows(typed: DataFrame, start, end, fold: bool = True, threshold: float = REPAIR_THRESHOLD) -> DataFrame:
-    """Typed rows of the load range (no lower bound when ``start`` is None), holder folded and position repaired."""
+def prepare_rows(typed: DataFrame, start, end, fold: bool = True, threshold: float = REPAIR_THRESHOLD, also: list[str] | None = None) -> DataFrame:
+    """Typed rows of the load range (no lower bound when ``start`` is None), holder folded and position repaired.
+
+    Columns named in ``also`` are kept as they are.
+    """
     holder = fold_ascii(F.col("Holder")) if fold else F.col("Holder")
     in_range = F.col("Date") <= F.lit(end) if start is None else F.col("Date").between(F.lit(start), F.lit(end))
     return typed.where(in_range).select(
@@ -38,6 +41,7 @@ def prepare_rows(typed: DataFrame, start, end, fold: bool = True, threshold: flo
         "ISIN",
         repair_position(F.col("Position"), threshold).alias("Position"),
         "Date",
+        *(also or []),
     )
 
 
