@@ -22,7 +22,7 @@ from shortbook.llm.html_blocks import Block, made_up_page, page_blocks
 from shortbook.llm.task_memory import giving_back
 from shortbook.llm.words import byte_slices
 
-PATH_SLOTS, WORD_SLOTS = 1024, 128
+PATH_SLOTS, WORD_SLOTS, SHARE_SLOTS = 1024, 128, 32
 # Words at both ends of a block have slots of their own; all words together share further ones by their frequency.
 EDGE_WORDS = 6
 HIDDEN = 16
@@ -46,13 +46,13 @@ def features(block: Block) -> list[tuple[int, float]]:
     words, at = [_slot(word, WORD_SLOTS) for word in block.text.lower().split(" ")], PATH_SLOTS
     found = {at + slot: 1.0 for slot in (*words[:EDGE_WORDS], *words[-EDGE_WORDS:])}
     at += WORD_SLOTS
-    shares = {at + slot: n / len(words) for slot, n in Counter(words).items()}
-    at += WORD_SLOTS
+    shares = {at + slot: n / len(words) for slot, n in Counter([slot % SHARE_SLOTS for slot in words]).items()}
+    at += SHARE_SLOTS
     found |= dict.fromkeys(_path_slots(block.path), 1.0)
     return [*found.items(), *shares.items(), (at + min(11, len(block.text).bit_length()), 1.0), (at + 12 + int(3 * block.linked), 1.0)]
 
 
-SLOTS = PATH_SLOTS + 2 * WORD_SLOTS + 16
+SLOTS = PATH_SLOTS + WORD_SLOTS + SHARE_SLOTS + 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
