@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortbook.functions.parse import ISIN_FORMAT, isin_check_digit_ok, non_empty
@@ -32,13 +32,15 @@ def repeated_disclosures(typed: DataFrame) -> DataFrame:
     return agg.where(F.col("n_copies") > 1)
 
 
+def isin_fault(isin: Column) -> Column:
+    """Why an ISIN is wrong ('format' or 'check_digit'), NULL for a right one."""
+    return F.when(~isin.rlike(ISIN_FORMAT), F.lit("format")).when(~isin_check_digit_ok(isin), F.lit("check_digit"))
+
+
 def invalid_isins(raw: DataFrame) -> DataFrame:
     """Published ISINs that are malformed or fail the check digit, with their row counts."""
     counts = raw.where(non_empty(F.col("ISIN"))).groupBy("ISIN").agg(F.count(F.lit(1)).alias("n_rows"))
-    reason = F.when(~F.col("ISIN").rlike(ISIN_FORMAT), F.lit("format")).when(
-        ~isin_check_digit_ok(F.col("ISIN")), F.lit("check_digit")
-    )
-    return counts.select("ISIN", reason.alias("reason"), "n_rows").where(F.col("reason").isNotNull())
+    return counts.select("ISIN", isin_fault(F.col("ISIN")).alias("reason"), "n_rows").where(F.col("reason").isNotNull())
 
 
 def file_coverage(raw: DataFrame, typed: DataFrame, late: DataFrame) -> DataFrame:
