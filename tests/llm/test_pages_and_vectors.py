@@ -6,11 +6,12 @@ import random
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from shortbook.config import new_work_dir
 from shortbook.llm.html_blocks import made_up_page, page_blocks
 from shortbook.llm.main_text import extract_main_text, features, trained_labeller
-from shortbook.llm.vector_duplicates import similar_vectors
+from shortbook.llm.vector_duplicates import LEAST_FILTERS, cap_edge, code, passed_filters, similar_vectors
 from shortbook.llm.web_archive import WebArchive
 
 PAGES = "page_id long, url string, html string"
@@ -102,6 +103,19 @@ def test_similar_vectors_against_all_pairs(spark):
     assert np.mean([r.component_id == g for r, g in zip(found, group, strict=True)]) >= 0.99
 
 
+@pytest.mark.parametrize("dimension", [1, 3, 64])
+def test_vectors_pass_all_filters_whose_cap_they_lie_in(dimension):
+    unit = np.random.default_rng(7).standard_normal((300, dimension))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    row, passed = passed_filters(unit, 40, 2)
+    one, other = (unit @ words for words in code(dimension, 40, 2))
+    scores = (one[:, :, None] + other[:, None, :]).reshape(300, -1)
+    for k in range(300):
+        own = set(passed[row == k] - 2 * 40 * 40)
+        assert own >= set(np.flatnonzero(scores[k] >= cap_edge(dimension, 40)))
+        assert len(own) >= LEAST_FILTERS and scores[k][list(own)].min() >= np.delete(scores[k], list(own)).max()
+
+
 def test_similar_vectors_finds_isolated_pairs(spark):
     rng = np.random.default_rng(6)
     one, other = rng.standard_normal((2, 6000, 64))
