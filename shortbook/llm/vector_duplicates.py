@@ -33,8 +33,8 @@ from shortbook.operators.components import connected_components
 
 # Filters of a code in whose caps a vector lies on average, and filters that it passes at least, its nearest ones.
 FILTERS_EACH, LEAST_FILTERS = 4, 8
-# Vectors that pass a filter on average.
-VECTORS_EACH = 24
+# Vectors that pass a filter on average: comparing them takes about as long as taking up a group.
+VECTORS_EACH = 128
 # The probability that a pair at the least cosine shares no filter of any code.
 MISSED = 1e-4
 MOST_CODES = 40
@@ -122,6 +122,8 @@ def compare(filter_id: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarra
     if pair[0] != pair[1]:
         linked &= blocks[:, None] != blocks[None, :]
     some = np.flatnonzero(linked.any(axis=1))
+    if not len(some):
+        return ids[:0], copies[:0], ids[:0]
     ids, copies, passed, linked = ids[some], copies[some], passed.take(pa.array(some)), linked[np.ix_(some, some)]
     row, filters = np.repeat(np.arange(len(some)), passed.value_lengths().to_numpy()), passed.flatten().to_numpy()
     row, filters = row[filters < filter_id], filters[filters < filter_id]
@@ -135,12 +137,11 @@ def compare(filter_id: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarra
         marks[row[own], place[own] - first] = 1
         new &= marks @ marks.T == 0
     label = ids.copy()
-    while len(some):
+    while True:
         least = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1))
         if (least == label).all():
-            break
+            return ids, new @ copies, label
         label = least
-    return ids, new @ copies, label
 
 
 def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
