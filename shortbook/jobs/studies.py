@@ -10,6 +10,7 @@ from shortbook.jobs.cleaning import cleaned_records
 from shortbook.jobs.inputs import Inputs
 from shortbook.jobs.market import BUILD_ISSUERS_SQL, STOCKS_PANEL_SQL, TRADING_CALENDAR_SQL, PriceContext, load_isins
 from shortbook.jobs.panels import POSITION_SPELLS_SQL, POSITIONS_PANEL_SQL, SHORT_INTEREST_DAILY_SQL
+from shortbook.operators import positions as P
 from shortbook.operators import prices as PR
 from shortbook.operators import revisions as RV
 from shortbook.operators import studies as ST
@@ -43,6 +44,17 @@ def short_interest_revisions(spark: SparkSession, folder: str, start=START, end=
     return RV.short_interest_revisions(RV.known_records(inp.typed, start, end), moments, start, end)
 
 
+def portfolio_classes(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
+    """Every holder with open positions on the last day, and the first holder that is short the same stocks."""
+    last_day = P.panel_on_day(cleaned_records(spark, folder, start, end), end)
+    return ST.portfolio_classes(last_day.where("Position > 0"))
+
+
+def similar_portfolios(spark: SparkSession, folder: str, start=START, end=END, least_percent: int = 50) -> DataFrame:
+    """Portfolios that share at least half of their stocks on the last day, each named by its first holder."""
+    return ST.similar_portfolios(portfolio_classes(spark, folder, start, end), least_percent)
+
+
 SHORT_INTEREST_BACKTEST_SQL = f"""
 WITH days AS (SELECT max(Date) AS Date FROM ({TRADING_CALENDAR_SQL}) GROUP BY date_trunc('month', Date)),
 prices AS (
@@ -73,3 +85,17 @@ SELECT ISIN, min(day) AS wave_start, max(day) AS wave_end, count(*) AS n_opening
        count(DISTINCT Holder) AS n_holders, sum(Position) AS opened_position
 FROM numbered GROUP BY ISIN, wave
 """
+
+PORTFOLIO_CLASSES_SQL = f"""
+SELECT Holder, min(Holder) OVER (PARTITION BY isins) AS like_holder, len(isins) AS n_stocks, isins
+FROM (SELECT Holder, list_sort(list(ISIN)) AS isins FROM ({POSITIONS_PANEL_SQL})
+      WHERE Date = DATE '2026-12-31' AND Position > 0 GROUP BY Holder)
+"""
+
+SIMILAR_PORTFOLIOS_SQL = f"""
+WITH own AS (SELECT * FROM ({PORTFOLIO_CLASSES_SQL}) WHERE Holder = like_holder),
+pairs AS (
+  SELECT a.Holder AS holder_a, b.Holder AS holder_b, len(list_intersect(a.isins, b.isins)) AS n_common, a.n_stocks + b.n_stocks AS n
+  FROM own a JOIN own b ON a.Holder < b.Holder)
+SELECT holder_a, holder_b, n_common, n_common / (n - n_common) AS similarity FROM pairs WHERE 2 * n_common >= n - n_common
+"""

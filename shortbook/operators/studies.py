@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortbook.config import materialize
 from shortbook.operators.positions import mean_same_day
 
 
@@ -64,3 +65,40 @@ def new_short_waves(records: DataFrame, end, gap: int = 7) -> DataFrame:
         F.min("Date").alias("wave_start"), F.max("Date").alias("wave_end"), F.count(F.lit(1)).alias("n_openings"),
         F.size(F.collect_set("Holder")).cast("bigint").alias("n_holders"), F.sum("Position").alias("opened_position"))
     return waves.drop("wave")
+
+
+def portfolio_classes(open_positions: DataFrame) -> DataFrame:
+    """Holders that are short exactly the same stocks: Holder, like_holder, n_stocks, isins.
+
+    ``open_positions`` has one row per Holder and ISIN. ``like_holder`` is the smallest
+    name with the same stocks. A portfolio is at most as long as the list of stocks.
+    """
+    portfolios = open_positions.groupBy("Holder").agg(F.sort_array(F.collect_set("ISIN")).alias("isins"))
+    classes = portfolios.groupBy("isins").agg(F.min("Holder").alias("like_holder"))
+    return portfolios.join(classes, "isins").select("Holder", "like_holder", F.size("isins").alias("n_stocks"), "isins")
+
+
+def similar_portfolios(classes: DataFrame, least_percent: int = 50) -> DataFrame:
+    """Pairs of different portfolios that share at least ``least_percent`` of all stocks in either.
+
+    Each portfolio stands for all holders that have it, named by ``like_holder``:
+    holder_a, holder_b, n_common, similarity. With its stocks ordered from the least
+    to the most shorted, a portfolio must share one of its first with every similar
+    one, so only these meet in a join and popular stocks rarely bring portfolios
+    together.
+    """
+    own = materialize(classes.where("Holder = like_holder").select("Holder", "n_stocks", "isins"), "portfolios")
+    stocks = own.select("Holder", "n_stocks", F.explode("isins").alias("ISIN"))
+    popular = stocks.groupBy("ISIN").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("Holder").orderBy("n", "ISIN"))
+    least_common = F.expr(f"({least_percent} * n_stocks + 99) div 100")
+    first = stocks.join(popular, "ISIN").withColumn("place", place).where(F.col("place") <= F.col("n_stocks") - least_common + 1)
+    a = first.select("ISIN", F.col("Holder").alias("holder_a"), F.col("n_stocks").alias("n_a"))
+    b = first.select("ISIN", F.col("Holder").alias("holder_b"), F.col("n_stocks").alias("n_b"))
+    near_size = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * least_percent) & (F.col("holder_a") < F.col("holder_b"))
+    pairs = a.join(b, "ISIN").where(near_size).select("holder_a", "holder_b", "n_a", "n_b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(own.select(F.col("Holder").alias(f"holder_{side}"), F.col("isins").alias(f"isins_{side}")), f"holder_{side}")
+    common = pairs.withColumn("n_common", F.size(F.array_intersect("isins_a", "isins_b")))
+    common = common.withColumn("n_all", F.col("n_a") + F.col("n_b") - F.col("n_common")).where(F.col("n_common") * 100 >= F.col("n_all") * least_percent)
+    return common.select("holder_a", "holder_b", "n_common", (F.col("n_common") / F.col("n_all")).alias("similarity"))

@@ -51,6 +51,8 @@ CASES = [
     ("file_coverage", quality.file_coverage, quality.FILE_COVERAGE_SQL),
     ("short_interest_backtest", studies.short_interest_backtest, studies.SHORT_INTEREST_BACKTEST_SQL),
     ("new_short_waves", studies.new_short_waves, studies.NEW_SHORT_WAVES_SQL),
+    ("portfolio_classes", studies.portfolio_classes, studies.PORTFOLIO_CLASSES_SQL),
+    ("similar_portfolios", studies.similar_portfolios, studies.SIMILAR_PORTFOLIOS_SQL),
     ("repair_isin_typos", corrections.repair_isin_typos, corrections.REPAIR_ISIN_TYPOS_SQL),
     ("repair_lost_scale", corrections.repair_lost_scale, corrections.REPAIR_LOST_SCALE_SQL),
     ("correct_short_interest", corrections.correct_short_interest, corrections.CORRECT_SHORT_INTEREST_SQL),

@@ -118,3 +118,18 @@ def test_waves_end_after_the_gap(spark):
     found = {(r.wave_start.isoformat(), r.wave_end.isoformat(), r.n_openings, r.n_holders, round(r.opened_position, 6)) for r in ST.new_short_waves(records, D(2020, 12, 31)).collect()}
     assert found == {("2020-03-25", "2020-04-08", 3, 2, 1.8), ("2020-04-16", "2020-04-16", 1, 1, 0.9)}
     assert ST.new_short_waves(records.where(F.lit(False)), D(2020, 12, 31)).count() == 0
+
+
+@pytest.mark.parametrize("least", [30, 50, 70, 100])
+def test_similar_portfolios_equal_all_pairs(spark, least):
+    rng = random.Random(least)
+    held = {f"H{k:03}": {s for s in range(12) if rng.random() < rng.choice([0.1, 0.5, 0.9])} | {0} for k in range(80)}
+    rows = spark.createDataFrame([(h, f"S{s:02}") for h, own in held.items() for s in own], "Holder string, ISIN string")
+    classes = ST.portfolio_classes(rows)
+    first = {h: min(x for x in held if held[x] == held[h]) for h in held}
+    assert {r.Holder: r.like_holder for r in classes.collect()} == first
+    names = sorted(set(first.values()))
+    pairs = {(a, b, len(held[a] & held[b])) for a in names for b in names if a < b and 100 * len(held[a] & held[b]) >= least * len(held[a] | held[b])}
+    found = [(r.holder_a, r.holder_b, r.n_common) for r in ST.similar_portfolios(classes, least).collect()]
+    assert len(found) == len(pairs) and set(found) == pairs
+    assert ST.similar_portfolios(classes.limit(0), least).count() == 0
