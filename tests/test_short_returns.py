@@ -34,3 +34,10 @@ def test_profit_of_spans_equals_that_of_every_day(spark):
         assert (r.n_isins, r.position_days) == (1, len(results))
         assert r.pnl_points == pytest.approx(sum(results))
         assert r.gain_points == pytest.approx(sum(x for x in results if x > 0)) and r.loss_points == pytest.approx(sum(x for x in results if x < 0))
+
+
+def test_correlation_is_null_where_short_interest_never_changes(spark):
+    rows = [("X", "T", 0.0, 0.1), ("X", "T", 0.0, 0.2), ("Y", "U", 0.5, 0.1), ("Y", "U", 1.0, 0.2), ("Z", "V", 0.5, 0.1)]
+    pairs = spark.createDataFrame(rows, "ISIN string, Ticker string, change double, ret double")
+    found = {r.ISIN: (r.n_pairs, r.corr) for r in PR.change_return_correlation(pairs, 2).collect()}
+    assert found == {"X": (2, None), "Y": (2, pytest.approx(1.0)), "Z": (1, None)}
