@@ -29,7 +29,9 @@ def csv_rows(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("content", "^﻿", "")
     lines = F.filter(F.transform(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), lambda x: F.regexp_replace(x, r"\r\z", "")), lambda x: x != "")
     whole = files.select("file_name", "fetched_at", lines.alias("lines")).where(F.size("lines") > 1)
-    rows = whole.select("file_name", "fetched_at", _fields(F.col("lines")[0]).alias("header"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+    # The header is read before the lines are dealt out, else every line would carry all lines of its file.
+    headed = whole.select("file_name", "fetched_at", _fields(F.col("lines")[0]).alias("header"), F.slice("lines", 2, F.size("lines")).alias("body"))
+    rows = headed.select("file_name", "fetched_at", "header", F.explode("body").alias("line"))
     rows = rows.select("file_name", "fetched_at", "header", _fields(F.col("line")).alias("fields"))
     by_name = [F.get("fields", F.nullif(F.array_position("header", F.lit(c)), F.lit(0)).cast("int") - 1).alias(c) for c in RAW_COLUMNS]
     return rows.select(*by_name, F.col("file_name").alias("source_file"), F.col("fetched_at").cast("timestamp")).select(*RAW_SCHEMA.fieldNames())

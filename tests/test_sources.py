@@ -58,3 +58,11 @@ def test_csv_stream_takes_every_line_once(spark, smoke_dir):
     raw = csv_rows(spark.read.parquet(f"{smoke_dir}/csv_files.parquet").dropDuplicates(["file_name", "fetched_at"]))
     assert Counter((r["source_file"], r["Positionsinhaber"], r["Emittent"], r["ISIN"], r["Position"], r["Datum"]) for r in raw.collect()) == expected
     assert Counter(stream_ingest_csv(spark, smoke_dir).collect()) == Counter(D.ingest(raw).collect())
+
+
+def test_lines_of_a_file_do_not_carry_each_other(spark, capsys):
+    """A row per line that holds all lines of its file takes memory by the square of the file's size."""
+    files = spark.createDataFrame([("a.csv", "ISIN\nX\nY")], "file_name string, content string").withColumn("fetched_at", F.current_timestamp())
+    csv_rows(files).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Generate" in line]
+    assert dealt and all("header" in line and "lines" not in line for line in dealt)
