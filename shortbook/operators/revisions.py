@@ -30,26 +30,55 @@ def known_records(typed: DataFrame, start, end) -> DataFrame:
     return named.groupBy(*R.RECORD_KEY).agg(F.min("known").alias("known"))
 
 
-def knowledge_changes(records: DataFrame, end) -> DataFrame:
-    """By how much the position of a series changes, from which day to which, once a download is known.
+def known_versions(records: DataFrame) -> DataFrame:
+    """Every version of a day's mean with its neighbours at that moment, where windows tell them.
 
-    Every version of a day's mean is held against all versions of its series. A
-    series has at most one day mean per calendar day, which bounds these pairs
-    whatever the number of disclosures.
+    ``before`` is the mean that held on the day until then, ``next`` the first later day
+    known by then. Most disclosures are the newest of their series, or both days beside
+    theirs are known already; only for the others are the neighbours not ``settled``.
+    ``place`` numbers the versions of a series by day and moment.
     """
     total, n = P.day_mean()
-    by_day = records.groupBy(*SERIES, "Date", "known").agg(total.alias("s"), n.alias("n"))
+    by_day = P.by_series(records).groupBy(*SERIES, "Date", "known").agg(total.alias("s"), n.alias("n"))
     so_far = Window.partitionBy(*SERIES, "Date").orderBy("known").rowsBetween(Window.unboundedPreceding, 0)
     mean = F.sum("s").over(so_far) / (F.sum("n").over(so_far) * F.lit(float(P.SCALE)))
-    versions = materialize(by_day.select(*SERIES, "Date", "known", mean.alias("mean")), "known-versions")
-    others = versions.select(*SERIES, F.col("Date").alias("day"), F.col("known").alias("since"), F.col("mean").alias("value"))
+    versions = by_day.select(*SERIES, "Date", "known", mean.alias("mean"))
+
+    series = Window.partitionBy(*SERIES)
+    in_order = series.orderBy("Date", "known")
+    version = F.struct("Date", "known", "mean")
+    known_earlier = series.orderBy(F.unix_micros("known")).rangeBetween(Window.unboundedPreceding, -1)
+    known_by_then = series.orderBy(F.unix_micros("known")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later_days = series.orderBy(-F.unix_date("Date")).rangeBetween(Window.unboundedPreceding, -1)
+    beside = versions.select(
+        "*", F.row_number().over(in_order).alias("place"), F.lag(version).over(in_order).alias("nearest"),
+        F.max(version).over(known_earlier).alias("newest"), F.min(F.struct("Date", "known")).over(later_days).alias("following"),
+        (F.max("Date").over(known_by_then) <= F.col("Date")).alias("is_last"))
+    is_newest = F.col("newest").isNull() | (F.col("newest.Date") <= F.col("Date"))
+    nearest_known = F.col("nearest").isNull() | (F.col("nearest.known") < F.col("known"))
+    settled = (is_newest | nearest_known) & (F.col("is_last") | (F.col("following.known") <= F.col("known")))
+    return beside.select(
+        *SERIES, "Date", "known", "mean", "place", settled.alias("settled"),
+        F.when(is_newest, F.col("newest.mean")).otherwise(F.col("nearest.mean")).alias("before"), F.when(~F.col("is_last"), F.col("following.Date")).alias("next"))
+
+
+def knowledge_changes(records: DataFrame, end) -> DataFrame:
+    """By how much the position of a series changes, from which day to which, once a download is known.
+
+    Only versions whose neighbours are not settled are held against all versions of
+    their series.
+    """
+    versions = materialize(known_versions(records), "known-versions")
+    columns = [*SERIES, "Date", "known", "mean"]
+    others = versions.select(*SERIES, F.col("Date").alias("day"), F.col("known").alias("since"), F.col("mean").alias("value"), "place")
     earlier = (F.col("day") <= F.col("Date")) & (F.col("since") < F.col("known"))
     later = (F.col("day") > F.col("Date")) & (F.col("since") <= F.col("known"))
-    pairs = versions.join(others, SERIES).groupBy(*SERIES, "Date", "known", "mean")
-    changes = pairs.agg(
-        F.max(F.when(earlier, F.struct("day", "since", "value"))).alias("before"), F.min(F.when(later, F.col("day"))).alias("next"))
+    # Aggregates of numbers and days are kept in a hash table, so the pairs are never sorted.
+    searched = versions.where("NOT settled").select(*columns).join(others, SERIES).groupBy(*columns).agg(
+        F.max_by("value", F.when(earlier, F.col("place"))).alias("before"), F.min(F.when(later, F.col("day"))).alias("next"))
+    changes = versions.where("settled").select(*columns, "before", "next").unionByName(searched)
     last = F.coalesce(F.date_sub("next", 1), F.lit(end).cast("date"))
-    change = F.col("mean") - F.coalesce("before.value", F.lit(0.0))
+    change = F.col("mean") - F.coalesce("before", F.lit(0.0))
     return changes.select("ISIN", "known", F.col("Date").alias("first"), last.alias("last"), change.alias("change")).where("change != 0")
 
 

@@ -38,3 +38,35 @@ def test_revisions_equal_builds_at_past_moments(spark, smoke_dir, odd_dir, folde
     for isin, day, _, total in sorted(revisions, key=lambda r: r[2]):
         assert total != by_day.get((isin, day), 0.0)  # rows tell only what changed
         by_day[isin, day] = total
+
+
+def known_records(spark, rows):
+    """Records of one series from (day, day of download, position)."""
+    moment = lambda day: dt.datetime(2020, 1, 1, tzinfo=dt.UTC) + dt.timedelta(days=day)
+    made = [("A", "X", "DE0000000001", float(value), moment(day).date(), moment(known)) for day, known, value in rows]
+    return spark.createDataFrame(made, "Holder string, Issuer string, ISIN string, Position double, Date date, known timestamp")
+
+
+def test_timely_disclosures_are_never_held_against_their_whole_series(spark):
+    weekly = [(7 * week + day, 7 * week + 7, 1 + (week + day) % 3) for week in range(60) for day in (0, 2)]
+    assert RV.known_versions(known_records(spark, weekly)).where("NOT settled").isEmpty()
+
+
+def test_changes_of_late_disclosures_equal_those_found_by_trying_all(spark):
+    # Made-up days in a scrambled order of download; some days are disclosed twice.
+    rows = [(day * 37 % 50, 60 + day * 23 % 31, 1 + day * day % 7) for day in range(75)]
+    versions = {(day, known) for day, known, _ in rows}
+    published = {(d, t): [value for day, known, value in rows if day == d and known <= t] for d, t in versions}
+    mean = {version: sum(values) / len(values) for version, values in published.items()}
+    expected = []
+    for day, known in versions:
+        before = max([v for v in versions if v[0] <= day and v[1] < known], default=None)
+        later = min([v[0] for v in versions if v[0] > day and v[1] <= known], default=None)
+        change = mean[day, known] - (mean[before] if before else 0)
+        if change:
+            expected.append((known, day, 99 if later is None else later - 1, change))
+    records, start = known_records(spark, rows), dt.date(2020, 1, 1)
+    assert not RV.known_versions(records).where("NOT settled").isEmpty()
+    got = [((r.known.date() - start).days, (r["first"] - start).days, (r["last"] - start).days, r.change) for r in RV.knowledge_changes(records, start + dt.timedelta(days=99)).collect()]
+    assert [x[:3] for x in sorted(got)] == [x[:3] for x in sorted(expected)]
+    assert [x[3] for x in sorted(got)] == pytest.approx([x[3] for x in sorted(expected)])
