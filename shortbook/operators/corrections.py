@@ -56,11 +56,10 @@ def named_rows(raw: DataFrame, start, end) -> DataFrame:
     in_doubt = ~F.col("Position").rlike("[,.]") & (number > 0) & (number <= REPAIR_THRESHOLD)
     typed = D.with_check(raw).where("_reason IS NULL").select(*D.typed_columns(), in_doubt.alias("in_doubt"))
     key = [*R.RECORD_KEY, "in_doubt"]
-    rows = R.prepare_rows(typed, start, end, also=["in_doubt"]).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
-    rows = materialize(rows, "rows-in-doubt")
-    names = H.canonical_holder_map(H.count_spellings(rows, weight="n_rows")).select(F.col("org_name").alias("Holder"), "canonical")
+    rows = materialize(R.prepare_rows(typed, start, end, also=["in_doubt"]), "rows-in-doubt")
+    names = H.canonical_holder_map(H.count_spellings(rows)).select(F.col("org_name").alias("Holder"), "canonical")
     named = rows.join(names, "Holder").drop("Holder").withColumnRenamed("canonical", "Holder")
-    return named.groupBy(*key).agg(F.sum("n_rows").alias("n_rows"))
+    return R.by_day(named).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def repair_lost_scale(rows: DataFrame) -> DataFrame:

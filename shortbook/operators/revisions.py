@@ -23,11 +23,10 @@ SERIES = ["Holder", "ISIN"]
 
 def known_records(typed: DataFrame, start, end) -> DataFrame:
     """The records of a first load with ``known``, the earliest download of a row behind each."""
-    rows = R.prepare_rows(typed, start, end, also=["fetched_at"])
-    rows = materialize(rows.groupBy(*R.RECORD_KEY).agg(F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("known")), "known-rows")
-    names = H.canonical_holder_map(H.count_spellings(rows, weight="n")).select(F.col("org_name").alias("Holder"), "canonical")
+    rows = materialize(R.prepare_rows(typed, start, end, also=["fetched_at"]), "known-rows")
+    names = H.canonical_holder_map(H.count_spellings(rows)).select(F.col("org_name").alias("Holder"), "canonical")
     named = rows.join(names, "Holder").drop("Holder").withColumnRenamed("canonical", "Holder")
-    return named.groupBy(*R.RECORD_KEY).agg(F.min("known").alias("known"))
+    return R.by_day(named).groupBy(*R.RECORD_KEY).agg(F.min("fetched_at").alias("known"))
 
 
 def known_versions(records: DataFrame) -> DataFrame:
