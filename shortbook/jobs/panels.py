@@ -54,17 +54,17 @@ def monthly_statistics(spark: SparkSession, folder: str, start=START, end=END) -
 
 def holder_activity_daily(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """Per holder and day: open positions, covers and increases."""
-    return S.holder_activity_daily(positions_panel(spark, folder, start, end))
+    return S.holder_activity_daily(P.dealt_panel(cleaned_records(spark, folder, start, end), end, "Holder"))
 
 
 def holder_concentration(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """Per stock and day: how concentrated short interest is among holders."""
-    return S.holder_concentration(positions_panel(spark, folder, start, end))
+    return S.holder_concentration(P.dealt_panel(cleaned_records(spark, folder, start, end), end, "ISIN"))
 
 
 def short_interest_daily(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """Per stock and day: total disclosed short interest and holder count."""
-    return S.short_interest_daily(positions_panel(spark, folder, start, end))
+    return S.short_interest_daily(P.dealt_panel(cleaned_records(spark, folder, start, end), end, "ISIN"))
 
 
 def short_interest_rollup(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:

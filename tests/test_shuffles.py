@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortbook.functions.ids import assign_dense_ids
+from shortbook.operators import positions as P
 from shortbook.operators import records as R
+from shortbook.operators import statistics as S
+
+END = dt.date(2021, 2, 10)
+
 
 @pytest.fixture(scope="module")
 def records(spark):
@@ -19,6 +24,20 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_dealt_panel_has_the_rows_of_the_panel(records):
+    panel, dealt = P.positions_panel(records, END), P.dealt_panel(records, END, "ISIN")
+    assert dealt.where("period != trunc(Date, 'quarter')").isEmpty()
+    assert panel.exceptAll(dealt.drop("period")).isEmpty() and dealt.drop("period").exceptAll(panel).isEmpty()
+
+
+@pytest.mark.parametrize("summary, key", [(S.holder_concentration, "ISIN"), (S.short_interest_daily, "ISIN"), (S.holder_activity_daily, "Holder")])
+def test_daily_rows_of_a_dealt_panel_are_not_shuffled(records, summary, key):
+    dealt, panel = summary(P.dealt_panel(records, END, key)), summary(P.positions_panel(records, END))
+    assert dealt.columns == panel.columns and sorted(dealt.collect()) == sorted(panel.collect())
+    text = plan(dealt)
+    assert text.index("Generate explode(sequence(") < text.index("Exchange")
+
+
 def test_rows_are_shuffled_before_copies_are_dropped(records):
     twice = R.distinct_rows(records.unionByName(records))
     assert twice.count() == records.count()
