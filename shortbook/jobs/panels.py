@@ -44,7 +44,9 @@ def daily_statistics_unmerged(spark: SparkSession, folder: str, start=START, end
 
 def approx_daily_statistics(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """Daily statistics with sketch estimates of distinct holders and stocks."""
-    return S.approx_daily_statistics(positions_panel(spark, folder, start, end)).select(*S.STAT_COLUMNS)
+    # Spark sorts the rows of a task that makes sketches of more than 128 days, so few months may meet in one.
+    months = (end.year - start.year + 1) * 12
+    return S.approx_daily_statistics(P.dealt_panel(cleaned_records(spark, folder, start, end), end, months=1, partitions=2 * months)).select(*S.STAT_COLUMNS)
 
 
 def monthly_statistics(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
