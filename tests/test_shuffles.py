@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortbook.functions.ids import assign_dense_ids
+from shortbook.jobs import loads
 from shortbook.operators import positions as P
 from shortbook.operators import records as R
 from shortbook.operators import statistics as S
@@ -48,3 +49,13 @@ def test_numbering_rows_computes_them_once(spark, records):
     numbered = assign_dense_ids(R.distinct_rows(records), "id", [F.col("Date"), F.col("Holder")], F.col("Date"))
     assert [r.id for r in sorted(numbered.collect(), key=lambda r: (r.Date, r.Holder))] == [1, 2, 3, 4, 5, 6]
     assert "ReusedExchange" in plan(numbered)
+
+
+def test_an_export_has_each_year_in_its_own_folder(spark, smoke_dir, tmp_path):
+    out = f"file://{tmp_path}/export"
+    spark.range(1).write.parquet(f"{out}/year=1999")
+    summary = {r.year: r.n_rows for r in loads.export_positions_by_year(spark, smoke_dir, out=out).collect()}
+    panel = {r.year: r["count"] for r in loads.P.positions_panel(loads.cleaned_records(spark, smoke_dir, loads.START, loads.END), loads.END).groupBy(F.year("Date").alias("year")).count().collect()}
+    assert summary == panel
+    for year in (min(panel), max(panel)):
+        assert spark.read.parquet(f"{out}/year={year}").where(F.year("Date") != year).isEmpty()
