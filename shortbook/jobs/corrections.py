@@ -10,6 +10,7 @@ from shortbook.jobs.inputs import Inputs
 from shortbook.operators import corrections as C
 from shortbook.operators import positions as P
 from shortbook.operators import records as R
+from shortbook.plans.store import PANEL_FILES
 
 
 def repair_isin_typos(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def correct_short_interest(spark: SparkSession, folder: str, start=START, end=EN
     C.repair_log(repaired).write.mode("overwrite").parquet(f"{out}/repairs")
     R.with_record_ids(C.corrected_records(repaired), load_time).write.mode("overwrite").parquet(f"{out}/records")
     corrected = spark.read.parquet(f"{out}/records").select(*R.RECORD_KEY)
-    P.positions_panel(corrected, end).write.mode("overwrite").parquet(f"{out}/positions")
+    P.positions_panel(corrected, end).write.mode("overwrite").options(**PANEL_FILES).parquet(f"{out}/positions")
     return C.changed_short_interest(repaired, corrected, end)
 
 
