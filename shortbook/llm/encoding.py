@@ -97,11 +97,15 @@ class TextEncoder:
             counts[row], last = len(own), row
         return np.concatenate([*parts, found[cuts[last]:]]), counts
 
+    def forget(self) -> None:
+        """Drop the remembered pieces, for a worker that may lie idle next to others."""
+        self.known, self.held = {}, 0
+
     def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct pieces, one after the other, with each one's start and size."""
         names = pieces.to_pylist()
         if self.held > REMEMBERED_BYTES:
-            self.known, self.held = {}, 0
+            self.forget()
         known = self.known
         new = [x for x in names if x not in known]
         for first in range(0, len(new), AT_ONCE):

@@ -32,7 +32,7 @@ from shortbook.config import new_work_dir
 from shortbook.llm.encoding import text_encoder
 from shortbook.llm.shared_files import open_file, open_new
 from shortbook.llm.task_memory import giving_back
-from shortbook.llm.words import byte_slices
+from shortbook.llm.words import SLICE_BYTES, byte_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 INDEX_SCHEMA = "doc_id long, shard int, file string, id_bytes int, offset long, n_bytes long, start_in_shard long, n_tokens long"
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         uri, file, offset, start = "", None, 0, 0
         try:
             for batch in batches:
-                for part in byte_slices(batch, "text"):
+                for part in byte_slices(batch, "text", SLICE_BYTES):
                     if file is None:
                         uri, file = open_new(folder, "tokens")
                     ids, counts = encoder.encode(part["text"])
@@ -105,6 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
                          pa.array(offsets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())],
                         names=["doc_id", "shard", "file", "id_bytes", "offset", "n_bytes", "start_in_shard", "n_tokens"])
         finally:
+            encoder.forget()
             if file is not None:
                 file.close()
 

@@ -15,7 +15,7 @@ from shortbook.config import new_work_dir
 from shortbook.llm import near_duplicates as near_duplicates_module
 from shortbook.llm import personal_data, separator_counts, token_files
 from shortbook.llm.decontamination import find_contamination, remove_passages
-from shortbook.llm.encoding import TextEncoder
+from shortbook.llm.encoding import TextEncoder, text_encoder
 from shortbook.llm.language_id import fit_language_model, identify_languages, is_held_out, picked_texts
 from shortbook.llm.mixing import mix_sources, mixed_documents
 from shortbook.llm.near_duplicates import near_duplicates
@@ -196,3 +196,14 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, groups):
     found = near_duplicates(documents(spark, texts), 0.85).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id, r.kept) for r in found] == [(len(s), g, g == k) for k, (s, g) in enumerate(zip(sets, group, strict=True))]
     assert near_duplicates(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_workers_remember_no_pieces_once_token_files_are_written(spark):
+    """A worker lives on between tasks, so what it remembers would add up with what other workers hold."""
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("words of text"), F.col("id")).alias("text"))
+    token_files.write_token_files(docs, new_work_dir(spark, "tokens"))
+
+    def held(batches):
+        yield from (pa.RecordBatch.from_pydict({"held": [text_encoder(token_files.default_tokenizer()).held]}) for _ in batches)
+
+    assert {row.held for row in spark.range(8, numPartitions=8).mapInArrow(held, "held long").collect()} == {0}
