@@ -1,6 +1,7 @@
 """The stored positions table: written from spans of days, read as daily rows."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -38,3 +39,17 @@ def test_spans_that_would_break_the_table_are_refused(spark, second, rule):
         with pytest.raises(ConstraintViolation, match=rule):
             store.write_positions(spans, START)
         assert store.read_through("positions", START).isEmpty()
+
+
+def test_positions_on_the_mark_are_read_from_the_loads_that_hold_it(spark, capsys):
+    store, moment = Store(spark, new_work_dir(spark, "spans")), dt.datetime(2012, 2, 1)
+    with store.new_generation():
+        store.write_positions(spark.createDataFrame([(d(1), "A", "X", 0.5, 0, 1, d(3))], SPANS), START)
+        store.commit(START, START, d(3), moment)
+    store.write_positions(spark.createDataFrame([(d(4), "A", "X", 0.5, 0, 0, d(5)), (d(5), "B", "X", 0.7, 0, 1, d(5))], SPANS), d(4))
+    store.commit(d(4), START, d(5), moment)
+    on_mark = store.positions_on_mark()
+    assert sorted(tuple(r) for r in on_mark.collect()) == [(d(5), "A", "X", 0.5, 0, 0), (d(5), "B", "X", 0.7, 0, 1)]
+    capsys.readouterr()
+    on_mark.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*load_start#\d+ >= 2012-01-04", capsys.readouterr().out)
