@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shortbook.config import TASK_ROWS, partitions_for
 from shortbook.functions.ids import assign_dense_ids
 from shortbook.jobs import loads
 from shortbook.operators import positions as P
@@ -45,6 +46,13 @@ def test_rows_are_shuffled_before_copies_are_dropped(records):
     assert "HashAggregate" not in plan(twice).split("Exchange")[1]
 
 
+def test_rows_are_dealt_out_by_their_number(spark, records):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [partitions_for(spark, n * TASK_ROWS * usual) for n in (0, 1, 7)] == [usual, usual, 7 * usual]
+    # With a fixed number of partitions, adaptive execution can't put them together by their compressed size.
+    assert "REPARTITION_BY_NUM" in plan(R.clean_records(records, dt.date(2012, 1, 1), END)[0])
+
+
 def test_numbering_rows_computes_them_once(spark, records):
     numbered = assign_dense_ids(R.distinct_rows(records), "id", [F.col("Date"), F.col("Holder")], F.col("Date"))
     assert [r.id for r in sorted(numbered.collect(), key=lambda r: (r.Date, r.Holder))] == [1, 2, 3, 4, 5, 6]
