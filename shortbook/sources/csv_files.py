@@ -7,6 +7,9 @@ double quotes, where commas, line breaks and doubled quotes are text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,28 @@ def whole_files(reader, path: str) -> DataFrame:
     return texts.select(name.alias("file_name"), F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("content"))
 
 
+@contextmanager
+def row_by_row(spark: SparkSession) -> Iterator[None]:
+    """Let jobs that run meanwhile read Parquet row by row: thousands at once, as usual, are too much where a row holds a whole file."""
+    name = "spark.sql.parquet.enableVectorizedReader"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
+def distinct_files(files: DataFrame) -> DataFrame:
+    """Files (file_name, fetched_at, content) that landed twice, once.
+
+    They are spread over all partitions, as adaptive execution would put most of them in few
+    tasks: their texts compress well.
+    """
+    key = ["file_name", "fetched_at"]
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key).dropDuplicates(key)
+
+
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """Raw rows of a table that holds one downloaded file per row; files that landed twice count once."""
-    return csv_rows(spark.read.parquet(path).dropDuplicates(["file_name", "fetched_at"]))
+    """Raw rows of a table that holds one downloaded file per row (see :func:`row_by_row`); files that landed twice count once."""
+    return csv_rows(distinct_files(spark.read.parquet(path)))

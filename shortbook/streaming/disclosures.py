@@ -21,7 +21,7 @@ from shortbook.operators import positions as P
 from shortbook.operators import records as R
 from shortbook.operators import statistics as S
 from shortbook.sources import disclosures as D
-from shortbook.sources.csv_files import csv_rows, whole_files
+from shortbook.sources.csv_files import csv_rows, distinct_files, whole_files
 from shortbook.streaming.tables import BatchTable, VersionedTable, path_exists
 
 KEY = ["Holder", "Issuer", "ISIN", "Position", "Date"]
@@ -266,7 +266,7 @@ def csv_file_stream(files: DataFrame, out: str, checkpoint: str) -> StreamingQue
     key = FILES.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(key).join(seen.read(before=batch_id), key, "left_anti")
+        new = distinct_files(batch).join(seen.read(before=batch_id), key, "left_anti")
         raw = csv_rows(new)
         lines.write(D.ingest(raw), batch_id)
         quarantine.write(D.quarantine(raw), batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shortbook.functions.parse import parse_day, parse_position
 from shortbook.jobs.loads import stream_ingest_csv
 from shortbook.sources import disclosures as D
-from shortbook.sources.csv_files import csv_rows, whole_files
+from shortbook.sources.csv_files import csv_rows, read_csv_table, row_by_row, whole_files
 
 CSV = (
     'Datum,Position,ISIN,Emittent,Positionsinhaber\n'
@@ -66,3 +66,18 @@ def test_lines_of_a_file_do_not_carry_each_other(spark, capsys):
     csv_rows(files).explain()
     dealt = [line for line in capsys.readouterr().out.splitlines() if "Generate" in line]
     assert dealt and all("header" in line and "lines" not in line for line in dealt)
+
+
+def test_whole_files_are_read_one_at_a_time_and_spread(spark, odd_dir):
+    name = "spark.sql.parquet.enableVectorizedReader"
+    usual = spark.conf.get(name)
+    with row_by_row(spark):
+        plan = read_csv_table(spark, f"{odd_dir}/csv_files.parquet")._jdf.queryExecution().executedPlan().toString()
+    assert "Batched: false" in plan and "REPARTITION_BY_NUM" in plan
+    assert spark.conf.get(name) == usual
+
+
+def test_days_must_be_in_the_calendar(spark):
+    days = ["2020-02-29", "2021-02-29", "2020-13-01", "0000-01-01", "0001-01-01", "2020-1-01", " 2020-01-01", "+020-01-01", None]
+    read = spark.createDataFrame([(d,) for d in days], "d string").select(parse_day(F.col("d"))).collect()
+    assert [r[0] for r in read] == [dt.date(2020, 2, 29), None, None, None, dt.date(1, 1, 1), None, None, None, None]
