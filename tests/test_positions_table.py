@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shortbook.plans.store import ConstraintViolation, Store
+from shortbook.plans.store import SCHEMAS, ConstraintViolation, Store, violations
 from shortbook.config import new_work_dir
 
 SPANS = "Date date, Holder string, ISIN string, Position double, Covering int, Increase int, until date"
@@ -53,3 +53,10 @@ def test_positions_on_the_mark_are_read_from_the_loads_that_hold_it(spark, capsy
     capsys.readouterr()
     on_mark.explain()
     assert re.search(r"PartitionFilters: \[[^\]]*load_start#\d+ >= 2012-01-04", capsys.readouterr().out)
+
+
+def test_each_broken_rule_of_a_table_is_counted(spark):
+    rows = [(d(1), "A", "X", 0.5, 0, 1), (d(1), "A", "X", 0.5, 2, 1), (d(1), "A", "X", None, 0, 3), (d(2), None, "X", 0.5, 0, 1), (d(2), "B", "X", 0.5, 0, 1)]
+    loose = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["positions"].fields)
+    found = violations(spark.createDataFrame(rows, loose), "positions")
+    assert found == ({"null_Holder": 1, "null_Position": 1, "flag_Covering": 1, "flag_Increase": 1, "duplicate_key": 1}, 5, d(2))
