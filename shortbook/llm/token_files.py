@@ -71,13 +71,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 0, at_once: int = SLICE_BYTES) -> DataFrame:
     """Encode the ``text`` of every document into files in ``folder``; returns the offset index.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
     text is an empty one, so it has the end id alone. Each row is a record:
     repeated ids follow each other, ordered by their text. Rows without an id
-    can't be addressed and are left out.
+    can't be addressed and are left out. About ``at_once`` bytes of text are encoded
+    together: more take less time, as words repeat, and more memory.
     """
     tokenizer = tokenizer or default_tokenizer()
 
@@ -87,7 +88,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         uri, file, offset, start = "", None, 0, 0
         try:
             for batch in batches:
-                for part in byte_slices(batch, "text", SLICE_BYTES):
+                for part in byte_slices(batch, "text", at_once):
                     if file is None:
                         uri, file = open_new(folder, "tokens")
                     ids, counts = encoder.encode(part["text"])
@@ -167,4 +168,4 @@ def read_documents(index: DataFrame) -> DataFrame:
 def document_token_records(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write the documents of ``folder`` as token files and return what their records hold."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return read_token_files(write_token_files(docs, new_work_dir(spark, "tokens"), tokenizer))
+    return read_token_files(write_token_files(docs, new_work_dir(spark, "tokens"), tokenizer, at_once=4 * SLICE_BYTES))
